@@ -270,3 +270,67 @@ def latest_worker_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     top = relational.latest_with_ties(aliases, "worker_id", "update_time")
     return top.withColumn("tied", F.count(F.lit(1)).over(Window.partitionBy("worker_id"))) \
         .select("worker_id", "staff_id", "update_time", F.col("tied").cast("long"))
+
+
+# --------------------------------------------------------------------------- enrichment
+
+def partner_codes(roles: DataFrame) -> DataFrame:
+    """Distinct non-NULL trimmed partner codes of the engagement roles."""
+    return roles.select(F.trim("partner_code").alias("partner_code")).filter(F.col("partner_code").isNotNull()) \
+        .distinct()
+
+
+def partner_fallback_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory staff id per partner code: exact match first, then the fallback rules."""
+    roles = read_table(spark, data_dir, "engagement_roles")
+    directory = read_table(spark, data_dir, "staff_directory")
+    return identity.fallback_key_join(partner_codes(roles), directory)
+
+
+def leads_as_of(pairs: DataFrame, roles: DataFrame, job_col: str = "job_id", day_col: str = "day") -> DataFrame:
+    """Per (job, day): the engagement row of the job with the latest period end on or before the day.
+
+    Ties go to the smallest assignment id; no row gives NULLs. ``pairs`` should
+    be distinct (job, day) pairs: a job holding a large share of bookings then
+    contributes one row per day, not one per booking day, so the as-of lookup
+    stays small and unskewed.
+    """
+    r = roles.select(F.col("job_key").alias("_job"), "period_end", "assignment_id", "partner_code", "manager_code")
+    j = pairs.join(r, (F.col(job_col) == F.col("_job")) & (F.col("period_end") <= F.col(day_col)), "left")
+    best = F.max(F.struct(F.col("period_end"), (-F.col("assignment_id").cast("long")).alias("_na"),
+                          F.col("partner_code"), F.col("manager_code")))
+    g = j.groupBy(job_col, day_col).agg(best.alias("_b"))
+    return g.select(job_col, day_col, F.col("_b.partner_code").alias("partner_code"),
+                    F.col("_b.manager_code").alias("manager_code"))
+
+
+def booking_day_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily booking rows widened with the job's partner, manager and the partner's directory id."""
+    days = daily_utilization(spark, data_dir).select("booking_id", "day", "job_id")
+    roles = read_table(spark, data_dir, "engagement_roles")
+    pairs = days.select("job_id", "day").distinct()
+    leads = leads_as_of(pairs, roles)
+    matched = partner_fallback_match(spark, data_dir).select(
+        F.col("partner_code").alias("_pc"), F.col("staff_id").alias("partner_staff_id"))
+    leads = leads.join(matched, F.trim(F.col("partner_code")) == F.col("_pc"), "left").drop("_pc")
+    return days.join(leads, ["job_id", "day"], "left").select(
+        "booking_id", "day", "job_id", "partner_code", "manager_code", "partner_staff_id")
+
+
+def publish_booking_days(days: DataFrame, target: DataFrame, page_size: int = 3000) -> DataFrame:
+    """Key upsert of booking-day rows into a serving table on (booking_id, day).
+
+    Returns the new serving table and a ``page`` number per row, so a writer
+    can send the rows in pages of ``page_size``; rows of one key never split
+    across pages.
+    """
+    merged = target.join(days.select("booking_id", "day"), ["booking_id", "day"], "left_anti") \
+        .unionByName(days.select(*target.columns))
+    return relational.number_rows(merged, [F.col("booking_id"), F.col("day")], page_size)
+
+
+def booking_day_publish(spark: SparkSession, data_dir: str, page_size: int = 3000) -> DataFrame:
+    """Daily utilisation rows as published to the serving database: keyed, numbered and paged."""
+    days = daily_utilization(spark, data_dir)
+    empty = days.limit(0)
+    return publish_booking_days(days, empty, page_size)

@@ -105,6 +105,24 @@ def history_from_staged(staged: DataFrame) -> DataFrame:
     return hist.select(*KEYS, *COLS, "start_dt", "end_dt", "drop_time")
 
 
+def extend_history(hist: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """Extend stored history with newly staged rows, batch by batch.
+
+    Closed versions are final. Each key's open version is re-entered as the
+    first row ahead of the new rows, so a new row equal to it is a no-op, a row
+    with the same start from a later drop replaces it, and a changed row closes
+    it. Rows are expected in batch order with update times not older than the
+    key's open version (true of drops processed in file-time order).
+    """
+    rows = staged.select(*KEYS, *COLS, "update_time", "drop_time")
+    if hist is None:
+        return history_from_staged(rows)
+    is_open = F.col("end_dt") == F.lit(history.OPEN_TS).cast("timestamp_ntz")
+    closed = hist.filter(~is_open).select(*KEYS, *COLS, "start_dt", "end_dt", "drop_time")
+    seeds = hist.filter(is_open).select(*KEYS, *COLS, F.col("start_dt").alias("update_time"), "drop_time")
+    return closed.unionByName(history_from_staged(seeds.unionByName(rows)))
+
+
 def security_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history versioned by each listed row's own update time."""
     return history_from_staged(staged_rows(drops(spark, data_dir))).drop("drop_time")
@@ -187,3 +205,82 @@ def security_conformed_list(spark: SparkSession, data_dir: str) -> DataFrame:
     last = rows.select(F.max("drop_time")).scalar()
     delisted = rows.filter((F.col("sheet") == DELISTED) & (F.col("drop_time") == last))
     return conform(master, delisted)
+
+
+# --------------------------------------------------------------------------- the per-drop job
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def apply_drops(spark: SparkSession, batch: DataFrame, state: str, version: str) -> None:
+    """Stage, merge, retire, version and conform the drops in ``batch`` against the stored state.
+
+    ``state`` holds the master list, the history, the retired tickers and the
+    conformed list, one folder per applied version; ``_current`` names the
+    latest. Writing a new version and then the pointer makes a rerun of the
+    same version harmless.
+    """
+    cur = _current_version(spark, state)
+    master = _read_or_none(spark, f"{state}/master/{cur}") if cur else None
+    hist = _read_or_none(spark, f"{state}/history/{cur}") if cur else None
+    retired = _read_or_none(spark, f"{state}/retired/{cur}") if cur else None
+    delisted = first_delisting(batch)
+    if retired is not None:
+        delisted = retired.unionByName(delisted).groupBy("_dt_ticker").agg(F.min("_delisted_at").alias("_delisted_at"))
+    delisted = delisted.cache()
+    staged = staged_rows(batch, delisted)
+    new_master = merge_drops(staged, master)
+    new_hist = extend_history(hist, staged)
+    gone = batch.filter((F.col("sheet") == DELISTED)
+                        & (F.col("drop_time") == batch.select(F.max("drop_time")).scalar()))
+    delisted.write.mode("overwrite").parquet(f"{state}/retired/{version}")
+    new_master.write.mode("overwrite").parquet(f"{state}/master/{version}")
+    new_hist.write.mode("overwrite").parquet(f"{state}/history/{version}")
+    conform(spark.read.parquet(f"{state}/master/{version}"), gone).write.mode("overwrite") \
+        .parquet(f"{state}/conformed/{version}")
+    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(f"{state}/_current")
+    delisted.unpersist()
+
+
+def _current_version(spark: SparkSession, state: str) -> str | None:
+    cur = _read_or_none(spark, f"{state}/_current")
+    row = cur.first() if cur is not None else None
+    return row["version"] if row else None
+
+
+def run_master_job(spark: SparkSession, rows: DataFrame, state: str) -> DataFrame:
+    """Apply every drop newer than the last applied one and log the changes.
+
+    All new drops of a run are folded in one pass: the merge and the history
+    order rows by batch time, so the result equals applying them one at a
+    time. The stored version is the newest applied batch time, so a rerun
+    applies nothing twice. Returns the change log of the versions the new drops
+    opened, with the drop that opened each.
+    """
+    applied = _current_version(spark, state)
+    fresh = rows
+    if applied:
+        since = dt.datetime.strptime(applied, "%Y%m%d%H%M%S")
+        fresh = rows.filter(F.col("drop_time") > F.lit(since).cast("timestamp_ntz"))
+    newest = fresh.select(F.max("drop_time")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "ticker_symbol string, security_type string, start_dt timestamp_ntz, "
+                                         "end_dt timestamp_ntz, mark string, security_status string, name string, "
+                                         "drop_time timestamp_ntz")
+    version = newest.strftime("%Y%m%d%H%M%S")
+    apply_drops(spark, fresh, state, version)
+    log = history.change_log(spark.read.parquet(f"{state}/history/{version}"), KEYS)
+    if applied:
+        log = log.filter(F.col("drop_time") > F.lit(dt.datetime.strptime(applied, "%Y%m%d%H%M%S")).cast("timestamp_ntz"))
+    return log.select(*KEYS, "start_dt", "end_dt", "mark", "security_status", "name", "drop_time")
+
+
+def security_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end processing of every new drop; returns the change log written along the way."""
+    from stratum.session import work_path
+
+    return run_master_job(spark, drops(spark, data_dir), work_path(spark, "security_master_job"))
