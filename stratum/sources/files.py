@@ -82,7 +82,7 @@ def bulk_export_scan(spark: SparkSession, path: str, schema: StructType, sep: st
     file is one partition, so files are the unit of parallelism.
     """
     return (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).option("lineSep", None)
+            .option("escape", '"').option("multiLine", True)
             .option("mode", "FAILFAST").csv(path)
             .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)))
 
