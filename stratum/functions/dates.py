@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 DISPLAY = "MM/dd/yyyy hh:mm:ss a"
 ISO = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\d*(?:Z|[+-]\d{2}:?\d{2})?$"
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: str | Column) -> Column:
@@ -63,7 +63,7 @@ def parse_epoch_date(v: str | Column, shift_hours: int = 8) -> Column:
     digits = F.regexp_extract(v, r"(\d+)", 1)
     secs = (F.when(F.length(digits) == 10, digits.cast("long"))
             .when(F.length(digits) == 13, F.floor(digits.cast("long") / F.lit(1000)).cast("long")))
-    ts = F.timestamp_add("SECOND", secs, EPOCH)
+    ts = F.timestamp_add("SECOND", secs, F.lit(EPOCH).cast("timestamp_ntz"))
     return F.when(secs.isNotNull(), shift_and_format(ts, shift_hours))
 
 
