@@ -79,7 +79,8 @@ def bulk_export_scan(spark: SparkSession, path: str, schema: StructType, sep: st
     """Read fully quoted delimited exports with CRLF line ends and embedded newlines.
 
     Multi-line records are parsed by Spark's CSV reader (``multiLine``); each
-    file is one partition, so files are the unit of parallelism.
+    file is one partition, so files are the unit of parallelism. A line break
+    inside a quoted value is read as ``\n`` whatever its form in the file.
     """
     return (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
             .option("escape", '"').option("multiLine", True)
