@@ -216,3 +216,67 @@ def range_slices(spark: SparkSession, lo: int, hi: int, step: int) -> DataFrame:
         (F.lit(lo - 1) + F.col("id") * step).alias("lo"),
         F.least(F.lit(lo - 1) + (F.col("id") + 1) * step, F.lit(hi)).alias("hi"),
     )
+
+
+def interval_join(points: DataFrame, ranges: DataFrame, keys: str | Sequence[str], point_col: str,
+                  start_col: str, end_col: str) -> DataFrame:
+    """Left join of points to the ranges of equal keys that contain them (``start <= point <= end``).
+
+    Both ends are inclusive. A point inside several ranges of its key appears
+    once per range; a point inside none keeps one row with NULL range columns.
+    The join shuffles on the equality keys and tests the range inside each key,
+    so the work per key is bounded by that key's points times its ranges. Range
+    columns other than the keys keep their names; rename clashes beforehand.
+    """
+    keys = _cols(keys)
+    r = ranges.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                      *[F.col(c) for c in ranges.columns if c not in keys])
+    cond = [points[k] == r[f"_rk_{k}"] for k in keys]
+    cond.append((points[point_col] >= r[start_col]) & (points[point_col] <= r[end_col]))
+    joined = points.join(r, reduce(lambda a, b: a & b, cond), "left")
+    return joined.drop(*[f"_rk_{k}" for k in keys])
+
+
+def backfill_columns(df: DataFrame, lookup: DataFrame, keys: str | Sequence[str], cols: Sequence[str],
+                     lookup_keys: Sequence[Column] | None = None) -> DataFrame:
+    """Fill ``cols`` of ``df`` from a lookup on its distinct keys.
+
+    The lookup is reduced to one row per key first (the greatest values win)
+    and joined to the distinct keys of ``df``, so a key that many rows share
+    is looked up once and the rows never multiply. Columns missing from
+    ``df`` are added; present ones keep their own non-NULL values.
+    ``lookup_keys`` gives the lookup's key expressions when they are computed
+    (a trimmed or prefixed code); by default the lookup's columns named
+    ``keys``.
+    """
+    keys = _cols(keys)
+    lk = list(lookup_keys) if lookup_keys is not None else [F.col(k) for k in keys]
+    lu = lookup.select(*[e.alias(k) for e, k in zip(lk, keys)], *[F.col(c).alias(f"_new_{c}") for c in cols])
+    best = lu.groupBy(*keys).agg(F.max(F.struct(*[f"_new_{c}" for c in cols])).alias("_b"))
+    found = df.select(*keys).distinct().join(best, keys, "inner") \
+        .select(*keys, *[F.col(f"_b._new_{c}").alias(f"_new_{c}") for c in cols])
+    out = df.join(found, keys, "left")
+    fills = {c: (F.coalesce(F.col(c), F.col(f"_new_{c}")) if c in df.columns else F.col(f"_new_{c}"))
+             for c in cols}
+    return out.withColumns(fills).drop(*[f"_new_{c}" for c in cols])
+
+
+def ordered_concat(df: DataFrame, key: str | Sequence[str], order_by: Sequence[Column], cols: Sequence[str],
+                   sep: str = ",", empty: str = "") -> DataFrame:
+    """One row per key; each of ``cols`` joined with ``sep`` in one shared order.
+
+    Every column lists its values in the same entry order (``order_by``, then
+    the values themselves to break ties), so the n-th item of each column
+    belongs to the same entry. A NULL keeps its slot as ``empty``. The entries
+    of one key are gathered in one task, so keys must be small groups (one
+    person's records), not a hot key of a fact table.
+    """
+    key = _cols(key)
+    order = [c.alias(f"_k{i}") for i, c in enumerate(order_by)]
+    entry = F.struct(*order, *[F.col(c).alias(f"_t_{c}") for c in cols], F.struct(*cols).alias("_v"))
+    g = df.groupBy(*key).agg(F.array_sort(F.collect_list(entry)).alias("_l"))
+
+    def field(c: str):
+        return lambda s: F.coalesce(s["_v"][c].cast("string"), F.lit(empty))
+
+    return g.select(*key, *[F.array_join(F.transform("_l", field(c)), sep).alias(c) for c in cols])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions import dates, text
+from stratum.functions import dates, nested, text
 from stratum.operators import quality, relational
 from stratum.sources.tables import read_table
 
@@ -239,11 +239,9 @@ def parse_certificate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certification_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and certificate; a person without certificates keeps one empty row."""
-    rows = certificate_rows(feed_pages(spark, data_dir))
-    pid = F.col("_r.person.id")
-    rows = rows.filter(pid.isNotNull() & (pid != ""))
-    certs = rows.select(pid.alias("person_id"), F.col("batch_time").alias("load_time"),
-                        F.explode_outer("_r.certificates").alias("c"))
+    rows = certificate_rows(feed_pages(spark, data_dir)).withColumnRenamed("batch_time", "load_time")
+    certs = nested.explode_children(rows, "_r.person.id", "_r.certificates", "c", keep=["load_time"],
+                                    key_col="person_id")
     return certs.select("person_id", F.col("c.kind.code").alias("kind_code"),
                         F.col("c.kind.name").alias("kind_name"), F.col("c.score").alias("score"),
                         dates.parse_epoch_date("c.issued").alias("issued"),
@@ -277,15 +275,7 @@ def education_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     workers = ent.select("worker_id").distinct()
     real = ent.filter("_has").drop("_has").distinct()
     year = F.col("last_year").try_cast("int")
-    sort_key = F.struct(year.isNull().alias("k0"), year.alias("k1"),
-                        *[F.col(c).alias(f"k_{c}") for c in EDU_FIELDS],
-                        F.struct(*EDU_FIELDS).alias("v"))
-    g = real.groupBy("worker_id").agg(F.array_sort(F.collect_list(sort_key)).alias("_l"))
-    def field(c: str):
-        return lambda s: s["v"][c]
-
-    joined = [F.array_join(F.transform("_l", field(c)), ",", "").alias(c) for c in EDU_FIELDS]
-    out = g.select("worker_id", *joined)
+    out = relational.ordered_concat(real, "worker_id", [year.isNull(), year], EDU_FIELDS)
     return workers.join(out, "worker_id", "left").select(
         "worker_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in EDU_FIELDS])
 
