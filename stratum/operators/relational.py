@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.session import ensure_checkpoint_dir
 
@@ -218,23 +219,68 @@ def range_slices(spark: SparkSession, lo: int, hi: int, step: int) -> DataFrame:
     )
 
 
+def _position(c: Column, dtype) -> Column:
+    """A numeric position for binning: days for dates and timestamps, the value for numbers."""
+    if isinstance(dtype, T.DateType):
+        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(86_400_000_000))
+    return c.cast("long")
+
+
 def interval_join(points: DataFrame, ranges: DataFrame, keys: str | Sequence[str], point_col: str,
-                  start_col: str, end_col: str) -> DataFrame:
+                  start_col: str, end_col: str, bin_width: int | None = 30, max_bins: int = 64,
+                  point_key: Sequence[str] | None = None) -> DataFrame:
     """Left join of points to the ranges of equal keys that contain them (``start <= point <= end``).
 
     Both ends are inclusive. A point inside several ranges of its key appears
     once per range; a point inside none keeps one row with NULL range columns.
-    The join shuffles on the equality keys and tests the range inside each key,
-    so the work per key is bounded by that key's points times its ranges. Range
-    columns other than the keys keep their names; rename clashes beforehand.
+    Range columns other than the keys keep their names; rename clashes
+    beforehand.
+
+    With ``bin_width`` (days for date and timestamp points, units otherwise)
+    the position axis is cut into bins: a point falls in one bin, a range is
+    listed once per bin it touches, and the join matches on keys plus bin. A
+    key with many points and ranges then compares only the pairs that share a
+    bin instead of all its pairs. Ranges touching more than ``max_bins`` bins
+    are not cut or dropped: they sit in one shared slot per key that every
+    point also probes. The points are read once; a window over ``point_key``
+    (columns that tell points apart, default all point columns) keeps either a
+    point's matches or its one unmatched row. Each window group is one point's
+    matches, so it stays small.
     """
     keys = _cols(keys)
     r = ranges.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                       *[F.col(c) for c in ranges.columns if c not in keys])
-    cond = [points[k] == r[f"_rk_{k}"] for k in keys]
-    cond.append((points[point_col] >= r[start_col]) & (points[point_col] <= r[end_col]))
-    joined = points.join(r, reduce(lambda a, b: a & b, cond), "left")
-    return joined.drop(*[f"_rk_{k}" for k in keys])
+    r = r.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull() & (F.col(start_col) <= F.col(end_col)))
+    range_cols = list(r.columns)
+    pc, sc, ec = F.col(f"_p.{point_col}"), F.col(f"_r.{start_col}"), F.col(f"_r.{end_col}")
+    same = [F.col(f"_p.{k}") == F.col(f"_r._rk_{k}") for k in keys]
+    inside = (pc >= sc) & (pc <= ec)
+    if not bin_width:
+        joined = points.alias("_p").join(r.alias("_r"), reduce(lambda a, b: a & b, same + [inside]), "left")
+        return joined.select("_p.*", *[F.col(f"_r.`{c}`") for c in range_cols]).drop(*[f"_rk_{k}" for k in keys])
+
+    w = F.lit(bin_width)
+    lo = F.floor(_position(F.col(start_col), r.schema[start_col].dataType) / w)
+    hi = F.floor(_position(F.col(end_col), r.schema[end_col].dataType) / w)
+    spread = hi - lo
+    slots = (F.when(spread < max_bins, F.transform(F.sequence(lo, hi), lambda b: F.struct(F.lit(0).alias("l"),
+                                                                                       b.alias("b"))))
+             .otherwise(F.array(F.struct(F.lit(1).alias("l"), F.lit(0).cast("long").alias("b")))))
+    rr = r.select("*", F.inline(slots).alias("_lvl", "_bin"), F.lit(True).alias("_hit"))
+    pbin = F.floor(_position(F.col(point_col), points.schema[point_col].dataType) / w)
+    probes = F.array(F.struct(F.lit(0).alias("l"), pbin.alias("b")),
+                     F.struct(F.lit(1).alias("l"), F.lit(0).cast("long").alias("b")))
+    pp = points.select("*", F.inline(probes).alias("_plvl", "_pbin"))
+    on = same + [F.col("_p._plvl") == F.col("_r._lvl"), F.col("_p._pbin") == F.col("_r._bin"), inside]
+    joined = pp.alias("_p").join(rr.alias("_r"), reduce(lambda a, b: a & b, on), "left") \
+        .select("_p.*", *[F.col(f"_r.`{c}`") for c in range_cols], F.col("_r._hit"))
+    ident = list(point_key) if point_key else list(points.columns)
+    hits = F.count("_hit").over(Window.partitionBy(*[F.col(f"`{c}`") for c in ident]))
+    kept = joined.withColumn("_hits", hits) \
+        .filter(F.col("_hit").isNotNull() | ((F.col("_hits") == 0) & (F.col("_plvl") == 0)))
+    return kept.drop("_plvl", "_pbin", "_hit", "_hits", *[f"_rk_{k}" for k in keys])
 
 
 def backfill_columns(df: DataFrame, lookup: DataFrame, keys: str | Sequence[str], cols: Sequence[str],

@@ -253,6 +253,34 @@ def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
                        "work_hours", "loading", "holiday_flag")
 
 
+def booking_spans(feed: DataFrame) -> DataFrame:
+    """Distinct (job, worker, booking, start, end) of every delivered booking row, with their dates."""
+    spans = feed.select("job_id", "worker_id", F.col("booking_id").alias("range_booking_id"), "start_ts",
+                        "end_ts").distinct()
+    return spans.withColumn("_rs", F.to_date("start_ts")).withColumn("_re", F.to_date("end_ts"))
+
+
+def booking_day_ranges(spark: SparkSession, data_dir: str, bin_days: int = 30) -> DataFrame:
+    """Each daily utilisation row with the delivered booking rows of its job and worker that span the day.
+
+    A booking row spans a day when the day lies between its start and end
+    dates, both included. Every version the feed delivered counts, so a day
+    can meet several rows (its own booking, earlier versions with other dates,
+    overlapping bookings); a day inside none keeps one row with NULLs. The
+    label ``data_range`` is the span as ``start - end``. The range join is
+    binned by ``bin_days`` so that a worker with many bookings on a hot job
+    only compares days and spans that share a bin.
+    """
+    days = utilization_days(resolved_bookings(spark, data_dir), read_table(spark, data_dir, "work_calendar"))
+    days = days.select("booking_id", "day", "job_id", "worker_id")
+    spans = booking_spans(_feed(spark, data_dir))
+    j = relational.interval_join(days, spans, ["job_id", "worker_id"], "day", "_rs", "_re", bin_width=bin_days,
+                                 point_key=["booking_id", "day"])
+    fmt = "yyyy-MM-dd HH:mm:ss"
+    label = F.concat(F.date_format("start_ts", fmt), F.lit(" - "), F.date_format("end_ts", fmt))
+    return j.select("booking_id", "day", "job_id", "worker_id", "range_booking_id", label.alias("data_range"))
+
+
 def invalidate_deleted_booking_days(spark: SparkSession, data_dir: str,
                                     first_day: dt.date = dt.date(2025, 6, 1),
                                     last_day: dt.date = dt.date(2025, 6, 30)) -> DataFrame:

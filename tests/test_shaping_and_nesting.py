@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,7 +91,8 @@ def test_recent_periods_per_group_and_overall(spark):
     assert rows(overall.select("fy", "start")) == Counter([(2025, dt.date(2023, 9, 1)), (2024, dt.date(2023, 9, 1))])
 
 
-def test_interval_join_inclusive_ends_multiple_and_no_match(spark):
+@pytest.mark.parametrize("bin_width,max_bins", [(None, 64), (30, 64), (2, 64), (2, 1), (1, 0)])
+def test_interval_join_inclusive_ends_multiple_and_no_match(spark, bin_width, max_bins):
     points = spark.createDataFrame([("J1", "W1", dt.date(2024, 1, 1)), ("J1", "W1", dt.date(2024, 1, 5)),
                                     ("J1", "W2", dt.date(2024, 1, 3)), (None, "W1", dt.date(2024, 1, 1))],
                                    "job string, worker string, day date")
@@ -98,8 +100,8 @@ def test_interval_join_inclusive_ends_multiple_and_no_match(spark):
                                     ("J1", "W1", 11, dt.date(2024, 1, 5), dt.date(2024, 1, 9)),
                                     (None, "W1", 12, dt.date(2024, 1, 1), dt.date(2024, 1, 9))],
                                    "job string, worker string, res int, s date, e date")
-    out = relational.interval_join(points, ranges, ["job", "worker"], "day", "s", "e").select("job", "worker", "day",
-                                                                                               "res")
+    out = relational.interval_join(points, ranges, ["job", "worker"], "day", "s", "e", bin_width, max_bins)
+    out = out.select("job", "worker", "day", "res")
     assert rows(out) == Counter([("J1", "W1", dt.date(2024, 1, 1), 10), ("J1", "W1", dt.date(2024, 1, 5), 10),
                                  ("J1", "W1", dt.date(2024, 1, 5), 11), ("J1", "W2", dt.date(2024, 1, 3), None),
                                  (None, "W1", dt.date(2024, 1, 1), None)])
