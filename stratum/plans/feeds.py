@@ -193,11 +193,17 @@ def staff_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staff(spark: SparkSession, data_dir: str, clean_path: str, exception_path: str,
-               page_archive_path: str | None = None) -> None:
-    """The staff load: archive first, then cleaned rows and exceptions from one cached read."""
+               page_archive_path: str | None = None, record_archive_path: str | None = None) -> None:
+    """The staff load: archive pages and records first, then cleaned rows and exceptions from one cached read.
+
+    The cleaned table is replaced in full; exceptions are appended.
+    """
     pages = feed_pages(spark, data_dir, "staff")
     if page_archive_path:
         write_page_archive(archive_pages(pages), page_archive_path)
+    if record_archive_path:
+        (archive_records(pages).withColumn("load_date", F.to_date("batch_time")).write.mode("overwrite")
+         .option("compression", "zstd").partitionBy("load_date").parquet(record_archive_path))
     checked = staff_checked(pages).persist()
     try:
         staff_loadable(checked).write.mode("overwrite").parquet(clean_path)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
 import re
 from collections import Counter
 
-import pandas as pd
 import pytest
 
+from feed_walk import dig, epoch_date, pages_once
 from stratum.plans import feeds
 
 EDU_KEYS = ["firstYearAttended", "lastYearAttended", "degree", "isHighest", "school.id", "school.name", "country",
@@ -18,38 +16,9 @@ EDU_KEYS = ["firstYearAttended", "lastYearAttended", "degree", "isHighest", "sch
 HIGHEST = {"True": "Yes", "False": "No"}
 
 
-def pages_once(data_dir: str, feed: str):
-    """Pages of one feed in load order, a page fetched again with identical content counted once."""
-    p = pd.read_parquet(os.path.join(data_dir, "feed_pages.parquet"))
-    p = p[p["feed"] == feed].sort_values(["batch_time", "page_id"])
-    p = p.drop_duplicates(["feed", "query_url", "response_data"], keep="first")
-    for r in p.itertuples():
-        body = json.loads(r.response_data)
-        results = ((body or {}).get("d") or {}).get("results") or []
-        yield r.batch_time.to_pydatetime(), results
-
-
-def epoch_display(v, shift: int = 8):
-    if v is None:
-        return None
-    m = re.search(r"[0-9]+", v)
-    if not m or len(m.group()) not in (10, 13):
-        return None
-    secs = int(m.group()) if len(m.group()) == 10 else int(m.group()) // 1000
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=secs, hours=shift)).strftime("%m/%d/%Y %I:%M:%S %p")
-
-
-def dig(obj, path: str):
-    for k in path.split("."):
-        if not isinstance(obj, dict):
-            return None
-        obj = obj.get(k)
-    return obj
-
-
 def brute_certificates(data_dir: str) -> Counter:
     out = Counter()
-    for batch_time, results in pages_once(data_dir, "certification"):
+    for _, batch_time, results in pages_once(data_dir, "certification"):
         for rec in results:
             pid = dig(rec, "person.id")
             if pid is None or pid == "":
@@ -57,8 +26,8 @@ def brute_certificates(data_dir: str) -> Counter:
             certs = rec.get("certificates") or [None]
             for c in certs:
                 c = c or {}
-                out[(pid, dig(c, "kind.code"), dig(c, "kind.name"), c.get("score"), epoch_display(c.get("issued")),
-                     epoch_display(c.get("expires")), batch_time)] += 1
+                out[(pid, dig(c, "kind.code"), dig(c, "kind.name"), c.get("score"), epoch_date(c.get("issued")),
+                     epoch_date(c.get("expires")), batch_time)] += 1
     return out
 
 
@@ -68,7 +37,7 @@ def as_int(s: str):
 
 def brute_education(data_dir: str) -> Counter:
     workers, entries = set(), {}
-    for _, results in pages_once(data_dir, "education"):
+    for _, _, results in pages_once(data_dir, "education"):
         for rec in results:
             uid = rec.get("userId")
             if uid is None or uid == "":
