@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -210,10 +211,13 @@ def security_conformed_list(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- the per-drop job
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def apply_drops(spark: SparkSession, batch: DataFrame, state: str, version: str) -> None:
@@ -242,7 +246,8 @@ def apply_drops(spark: SparkSession, batch: DataFrame, state: str, version: str)
     new_hist.write.mode("overwrite").parquet(f"{state}/history/{version}")
     conform(spark.read.parquet(f"{state}/master/{version}"), gone).write.mode("overwrite") \
         .parquet(f"{state}/conformed/{version}")
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(f"{state}/_current")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite") \
+        .parquet(f"{state}/_current")
     delisted.unpersist()
 
 

@@ -1,0 +1,89 @@
+"""End-to-end securities job and booking-day publishing: laws that must hold whatever the exact rows are."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from stratum.plans import bookings, securities
+from stratum.session import work_path
+
+LOG = [*securities.KEYS, "start_dt", "end_dt", "mark", "security_status", "name"]
+
+
+def bag(df, cols=None):
+    return Counter(tuple(r) for r in (df.select(*cols) if cols else df).collect())
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_master_job_in_two_runs_equals_one_run_and_a_rerun_adds_nothing(spark, folder):
+    rows = securities.drops(spark, folder)
+    times = sorted(r[0] for r in rows.select("drop_time").distinct().collect())
+    early = rows.filter(F.col("drop_time") <= F.lit(times[len(times) // 2]).cast("timestamp_ntz"))
+    split, whole = work_path(spark, "master-split"), work_path(spark, "master-whole")
+    # a version the first run logged as open may be closed by the second, so logs compare without end_dt
+    cols = [c for c in LOG if c != "end_dt"] + ["drop_time"]
+    first = bag(securities.run_master_job(spark, early, split), cols)
+    second = bag(securities.run_master_job(spark, rows, split), cols)
+    once = bag(securities.run_master_job(spark, rows, whole), cols)
+    assert first + second == once
+    assert securities.run_master_job(spark, rows, whole).count() == 0
+    version = times[-1].strftime("%Y%m%d%H%M%S")
+    for part in ("master", "history", "conformed"):
+        a = spark.read.parquet(f"{split}/{part}/{version}")
+        b = spark.read.parquet(f"{whole}/{part}/{version}")
+        assert bag(a) == bag(b.select(*a.columns)), part
+
+
+def test_master_job_log_and_list_match_the_batch_jobs(spark, folder):
+    rows = securities.drops(spark, folder)
+    state = work_path(spark, "master-vs-batch")
+    log = securities.run_master_job(spark, rows, state)
+    assert bag(log, LOG) == bag(securities.security_change_log(spark, folder), LOG)
+    version = rows.select(F.max("drop_time")).first()[0].strftime("%Y%m%d%H%M%S")
+    conformed = spark.read.parquet(f"{state}/conformed/{version}")
+    batch = securities.security_conformed_list(spark, folder)
+    assert bag(conformed.select(*batch.columns)) == bag(batch)
+
+
+def test_conformed_list_doubles_rows_with_a_subscription_ticker(spark, folder):
+    rows = securities.drops(spark, folder)
+    master = securities.merge_drops(securities.staged_rows(rows))
+    with_sub = master.filter(F.col("subscription_ticker").isNotNull() & (F.trim("subscription_ticker") != ""))
+    out = securities.security_conformed_list(spark, folder)
+    subs = out.filter(F.col("type_code").endswith("_SUB"))
+    assert subs.count() == with_sub.count()
+    assert bag(subs, ["entity_code", "parent_code"]) == bag(
+        with_sub.select(F.trim("subscription_ticker"), "ticker_symbol"))
+    assert out.filter(F.col("type_code") == "SCH").count() == out.filter(F.col("type_code") == "SCH").distinct().count()
+
+
+def test_published_days_are_numbered_once_in_pages_of_3000(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    days = bookings.daily_utilization(spark, d)
+    out = bookings.booking_day_publish(spark, d)
+    assert bag(out, days.columns) == bag(days)
+    n = days.count()
+    nums = sorted(r[0] for r in out.select("row_number").collect())
+    assert nums == list(range(1, n + 1))
+    assert out.filter(F.col("page") != F.floor((F.col("row_number") - 1) / 3000)).count() == 0
+    assert out.groupBy("page").count().agg(F.max("count")).first()[0] <= 3000
+
+
+def test_publishing_replaces_rows_of_the_same_key(spark):
+    cols = "booking_id long, day date, work_hours double"
+    target = spark.createDataFrame([(1, dt.date(2024, 1, 1), 8.0), (1, dt.date(2024, 1, 2), 8.0),
+                                    (2, dt.date(2024, 1, 1), 4.0)], cols)
+    days = spark.createDataFrame([(1, dt.date(2024, 1, 2), 2.0), (3, dt.date(2024, 1, 3), None)], cols)
+    out = bookings.publish_booking_days(days, target, page_size=2)
+    assert bag(out, ["booking_id", "day", "work_hours", "row_number", "page"]) == Counter(
+        [(1, dt.date(2024, 1, 1), 8.0, 1, 0), (1, dt.date(2024, 1, 2), 2.0, 2, 0),
+         (2, dt.date(2024, 1, 1), 4.0, 3, 1), (3, dt.date(2024, 1, 3), None, 4, 1)])
