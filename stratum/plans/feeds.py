@@ -11,6 +11,9 @@ load counts once, at its earliest load, wherever records are cleaned.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +33,6 @@ STAFF_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in STAFF_FIE
 STAFF_COLUMNS = ["user_id", "person_id", "first_name", "last_name", "hire_date", "original_start_date",
                  "nationality", "passport_id", "cost_center_code", "coach_descriptor", "status", "contingent",
                  "load_time"]
-STAFF_TEXT = [c for c in STAFF_COLUMNS if c != "load_time"]
-REQUIRED = ["user_id", "person_id", "hire_date", "cost_center_code", "nationality"]
 LENGTH_DEFAULT = 256
 LENGTH_LIMITS = {"passport_id": 512, "coach_descriptor": 1024}
 LENGTH_EXEMPT = ("first_name", "last_name")
@@ -116,50 +117,110 @@ def archive_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_records(feed_pages(spark, data_dir))
 
 
+# --------------------------------------------------------------------------- feed specs
+
+@dataclass(frozen=True)
+class FeedSpec:
+    """How the records of one API feed land in a cleaned table.
+
+    ``fields`` maps top-level record keys to raw text columns. Output columns
+    are built from those: ``text`` columns are copied with missing or JSON
+    null as ``''``, ``dates`` (output -> raw) take the display form of mixed
+    date texts, ``recodes`` (output -> (raw, mapping)) replace flag values,
+    unknown ones becoming ``''``. ``columns`` gives the output order, with
+    ``load_time`` (the page's batch time) wherever it is listed.
+
+    Checks: ``required`` (output name -> raw column) lists fields that must not
+    be missing, JSON null or empty; a record failing it is reported and still
+    loaded. Every output text column except ``length_exempt`` must be at most
+    ``length_limits.get(c, length_default)`` characters; a record failing that
+    is reported and removed. ``key_column`` is the exception records' unique
+    code.
+    """
+
+    feed: str
+    fields: Mapping[str, str]
+    columns: Sequence[str]
+    text: Sequence[str] = ()
+    dates: Mapping[str, str] = field(default_factory=dict)
+    recodes: Mapping[str, tuple[str, Mapping[str, str]]] = field(default_factory=dict)
+    required: Mapping[str, str] = field(default_factory=dict)
+    length_default: int = 256
+    length_limits: Mapping[str, int] = field(default_factory=dict)
+    length_exempt: Sequence[str] = ()
+    key_column: str = "user_id"
+    shift_hours: int = 8
+
+    @property
+    def text_columns(self) -> list[str]:
+        return [c for c in self.columns if c != "load_time"]
+
+
+def flatten_feed(pages: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Records of the spec's feed (refetched pages once) as raw text columns; missing keys stay NULL."""
+    recs = records(pages_once(pages.filter(F.col("feed") == spec.feed)))
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in spec.fields])
+    parsed = recs.withColumn("_r", F.from_json("record_json", schema))
+    return parsed.select("page_id", "position", "batch_time",
+                         *[F.col("_r").getField(k).alias(v) for k, v in spec.fields.items()])
+
+
+def clean_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Output columns of the spec, plus ``blank_fields`` from the required test on the raw values."""
+    built: dict[str, Column] = {c: F.coalesce(F.col(c), F.lit("")) for c in spec.text}
+    built.update({c: dates.parse_mixed_date(src, spec.shift_hours) for c, src in spec.dates.items()})
+    built.update({c: text.recode(src, m, "") for c, (src, m) in spec.recodes.items()})
+    built["load_time"] = F.col("batch_time")
+    blanks = [F.when(F.coalesce(F.col(src), F.lit("")) == "", F.lit(name)) for name, src in spec.required.items()]
+    blank_fields = F.concat_ws(",", F.array_compact(F.array(*blanks))) if blanks else F.lit("")
+    return raw.select("page_id", "position", "batch_time", *[built[c].alias(c) for c in spec.columns],
+                      blank_fields.alias("blank_fields"))
+
+
+def ingest_feed(pages: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Flattened, cleaned records of one feed with their ``blank_fields`` and ``long_fields`` lists."""
+    clean = clean_feed(flatten_feed(pages, spec), spec)
+    return quality.check_length(clean, spec.text_columns, spec.length_default, spec.length_limits,
+                                spec.length_exempt)
+
+
+def loadable(checked: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The rows that load: those with no over-long text, in the spec's column order."""
+    return checked.filter(F.col("long_fields") == "").select(*spec.columns)
+
+
+def feed_exceptions(checked: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Exception records: one per record and failing rule, with the cleaned row as JSON."""
+    return quality.quarantine(
+        checked, {"Field_Null_Value": "blank_fields", "Field_Length_Excess": "long_fields"}, spec.columns,
+        F.col(spec.key_column), F.to_date("batch_time"), spec.feed, keep=["page_id", "position"])
+
+
 # --------------------------------------------------------------------------- staff
 
+STAFF_SPEC = FeedSpec(
+    feed="staff", fields=STAFF_FIELDS, columns=STAFF_COLUMNS,
+    text=["user_id", "person_id", "first_name", "last_name", "nationality", "passport_id", "cost_center_code",
+          "coach_descriptor"],
+    dates={"hire_date": "hire_raw", "original_start_date": "original_start_raw"},
+    recodes={"status": ("empl_status", text.ACTIVE_INACTIVE), "contingent": ("contingent_raw", text.YES_NO)},
+    required={"user_id": "user_id", "person_id": "person_id", "hire_date": "hire_raw",
+              "cost_center_code": "cost_center_code", "nationality": "nationality"},
+    length_default=LENGTH_DEFAULT, length_limits=LENGTH_LIMITS, length_exempt=LENGTH_EXEMPT)
+
+
 def staff_raw(pages: DataFrame) -> DataFrame:
     """Staff records of de-duplicated pages, flattened to named text columns (missing stays NULL)."""
-    recs = records(pages_once(pages.filter(F.col("feed") == "staff")))
-    parsed = recs.withColumn("_r", F.from_json("record_json", STAFF_SCHEMA))
-    return parsed.select("page_id", "position", "batch_time",
-                         *[F.col(f"_r.{k}").alias(v) for k, v in STAFF_FIELDS.items()])
-
-
-def staff_clean(raw: DataFrame, shift_hours: int = 8) -> DataFrame:
-    """Cleaned staff columns: missing and JSON null become '', dates in display form, flags recoded."""
-    def e(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(""))
-
-    return raw.select(
-        "page_id", "position", "batch_time",
-        e("user_id").alias("user_id"), e("person_id").alias("person_id"),
-        e("first_name").alias("first_name"), e("last_name").alias("last_name"),
-        dates.parse_mixed_date("hire_raw", shift_hours).alias("hire_date"),
-        dates.parse_mixed_date("original_start_raw", shift_hours).alias("original_start_date"),
-        e("nationality").alias("nationality"), e("passport_id").alias("passport_id"),
-        e("cost_center_code").alias("cost_center_code"), e("coach_descriptor").alias("coach_descriptor"),
-        text.recode("empl_status", text.ACTIVE_INACTIVE, "").alias("status"),
-        text.recode("contingent_raw", text.YES_NO, "").alias("contingent"),
-        F.col("batch_time").alias("load_time"),
-        # blank test of the required fields runs on the values before formatting
-        *[F.coalesce(F.col(c), F.lit("")).alias(f"_req_{c}")
-          for c in ("user_id", "person_id", "hire_raw", "cost_center_code", "nationality")])
+    return flatten_feed(pages, STAFF_SPEC)
 
 
 def staff_checked(pages: DataFrame) -> DataFrame:
     """Cleaned staff records with their blank and over-long field lists."""
-    clean = staff_clean(staff_raw(pages))
-    req_src = {"user_id": "_req_user_id", "person_id": "_req_person_id", "hire_date": "_req_hire_raw",
-               "cost_center_code": "_req_cost_center_code", "nationality": "_req_nationality"}
-    blanks = [(c, F.col(req_src[c]) == "") for c in REQUIRED]
-    clean = clean.withColumn("blank_fields", F.concat_ws(",", F.array_compact(
-        F.array(*[F.when(flag, F.lit(n)) for n, flag in blanks]))))
-    return quality.check_length(clean, STAFF_TEXT, LENGTH_DEFAULT, LENGTH_LIMITS, LENGTH_EXEMPT)
+    return ingest_feed(pages, STAFF_SPEC)
 
 
 def staff_loadable(checked: DataFrame) -> DataFrame:
-    return checked.filter(F.col("long_fields") == "").select(*STAFF_COLUMNS)
+    return loadable(checked, STAFF_SPEC)
 
 
 def staff_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,10 +240,8 @@ def staff_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.filter(F.col("long_fields") != "").select("page_id", "position", "user_id", "long_fields")
 
 
-def staff_exceptions(checked: DataFrame, api_name: str = "staff") -> DataFrame:
-    return quality.quarantine(
-        checked, {"Field_Null_Value": "blank_fields", "Field_Length_Excess": "long_fields"}, STAFF_COLUMNS,
-        F.col("user_id"), F.to_date("batch_time"), api_name, keep=["page_id", "position"])
+def staff_exceptions(checked: DataFrame) -> DataFrame:
+    return feed_exceptions(checked, STAFF_SPEC)
 
 
 def staff_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

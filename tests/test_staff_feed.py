@@ -105,3 +105,31 @@ def test_staff_load_writes_archives_clean_rows_and_exceptions(spark, data_root):
     assert spark.read.parquet(f"{root}/pages").count() == staff_pages.count()
     records = spark.read.parquet(f"{root}/records")
     assert records.count() == feeds.archive_records(staff_pages).count()
+
+
+def test_ingest_feed_runs_any_spec_on_hand_built_pages(spark):
+    # made-up termination records for the test
+    recs1 = [{"userId": "U1", "endDate": "2024-03-01T00:00:00.000", "reason": "R", "note": "x" * 30},
+             {"userId": "", "endDate": "2024", "reason": "V", "note": "ok"}]
+    recs2 = [{"userId": "U3", "endDate": None, "reason": "?", "note": None}]
+    body = lambda rs: json.dumps({"d": {"results": rs, "__count": str(len(rs)), "__next": None}})
+    t1, t2 = dt.datetime(2024, 5, 1, 6), dt.datetime(2024, 5, 2, 6)
+    pages = spark.createDataFrame(
+        [(1, "termination", t1, 1, "u/1", 2, body(recs1)), (2, "termination", t1, 2, "u/2", 1, body(recs2)),
+         (3, "termination", t2, 1, "u/1", 2, body(recs1)), (4, "staff", t1, 1, "s/1", 0, body([]))],
+        "page_id long, feed string, batch_time timestamp_ntz, page_num int, query_url string, object_count int, "
+        "response_data string")
+    spec = feeds.FeedSpec(
+        feed="termination", fields={"userId": "user_id", "endDate": "end_raw", "reason": "reason_raw", "note": "note"},
+        columns=["user_id", "end_date", "reason", "note", "load_time"], text=["user_id", "note"],
+        dates={"end_date": "end_raw"}, recodes={"reason": ("reason_raw", {"R": "Resigned", "V": "Retired"})},
+        required={"user_id": "user_id", "end_date": "end_raw"}, length_default=25)
+    checked = feeds.ingest_feed(pages, spec)
+    got = {(r["page_id"], r["position"]): (r["blank_fields"], r["long_fields"]) for r in checked.collect()}
+    assert got == {(1, 1): ("", "note"), (1, 2): ("user_id", ""), (2, 1): ("end_date", "")}
+    assert Counter(tuple(r) for r in feeds.loadable(checked, spec).collect()) == Counter(
+        [("", "01/01/2024 08:00:00 PM", "Retired", "ok", t1), ("U3", "", "", "", t1)])
+    ex = feeds.feed_exceptions(checked, spec)
+    assert Counter((r["page_id"], r["position"], r["exception_type"], r["api_name"]) for r in ex.collect()) == Counter(
+        [(1, 1, "Field_Length_Excess", "termination"), (1, 2, "Field_Null_Value", "termination"),
+         (2, 1, "Field_Null_Value", "termination")])
