@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.operators import history, relational
+from stratum.operators import history, quality, relational
 from stratum.sources.files import drop_time
 from stratum.sources.tables import read_table
 
@@ -157,7 +157,7 @@ def security_drop_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             "subscription_ticker", "delisted_date"]
     left = rows.filter(F.col("drop_time") == lo)
     right = rows.filter(F.col("drop_time") == hi)
-    return relational.outer_join_indicator(left, right, cols)
+    return quality.table_diff(left, right, cols)
 
 
 def recent_security_drops(spark: SparkSession, data_dir: str, now: dt.datetime = dt.datetime(2024, 12, 11, 10, 0),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobs import job
 from stratum.functions import text
+from stratum.operators import history
 from stratum.plans import copies, roles
 
 
@@ -125,3 +126,31 @@ def test_feed_columns_follow_the_snake_case_rule(spark, sf001):
         assert r.column_name == "_".join(w.lower() for w in words)
     dup = got.groupby(["feed", "column_name"])["source_key"].transform("count") > 1
     assert (got["collides"] == dup).all()
+
+
+@pytest.mark.parametrize("day", [dt.date(2024, 1, 1), dt.date(2024, 1, 15), dt.date(2024, 1, 30)])
+def test_history_reproduces_each_loaded_snapshot(spark, sf001, day):
+    assert job("role_history_check")(spark, sf001, day).count() == 0
+
+
+def test_table_diff_renames_matches_nulls_and_ignores_repeats(spark):
+    from stratum.operators import quality
+
+    a = spark.createDataFrame([("CN", "SH", None), ("CN", "SH", None), ("HK", "HK1", "x")], "c string, o string, g string")
+    b = spark.createDataFrame([("CN", "SH", None), ("MO", "M1", "y")], "Country string, Office string, Grp string")
+    out = quality.table_diff(a, b, ["c", "o", "g"], {"Country": "c", "Office": "o", "Grp": "g"})
+    assert sorted(tuple(r) for r in out.collect()) == [("left_only", "HK", "HK1", "x"), ("right_only", "MO", "M1", "y")]
+
+
+def test_history_check_reports_a_tampered_version(spark, sf001):
+    day = dt.date(2024, 1, 15)
+    snaps = roles.clean_snapshots(spark, sf001)
+    hist = roles.build_history(snaps)
+    victim = history.snapshot_at(hist, day).orderBy("role_id").first()
+    tampered = hist.withColumn("office_code", F.when(
+        (F.col("role_id") == victim["role_id"]) & (F.col("valid_from") == victim["valid_from"]),
+        F.lit("ZZ-TAMPERED")).otherwise(F.col("office_code")))
+    out = roles.history_check(snaps, tampered, day)
+    got = sorted((r["side"], r["role_id"], r["office_code"]) for r in out.collect())
+    assert got == [("left_only", victim["role_id"], victim["office_code"]),
+                   ("right_only", victim["role_id"], "ZZ-TAMPERED")]
