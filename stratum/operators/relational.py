@@ -46,16 +46,17 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[
     """One row per key: the row with the greatest ``order_by`` values, NULLs lowest.
 
     Remaining columns break any further tie, so the choice is deterministic and
-    exact repeats collapse. Implemented as a grouped ``max`` over a struct, which
-    Spark aggregates partially before the shuffle (re-delivered rows of a key
-    combine map-side), instead of a window that would shuffle and sort every row.
+    exact repeats collapse. Planned as ``row_number() = 1`` over a window per
+    key: Spark turns that filter into a group limit applied on each map
+    partition before the shuffle as well as after it, so re-delivered rows of a
+    key cost at most one row per map task, and the sort stays in generated
+    code (a ``max`` over a struct falls back to a slower sort aggregate).
     """
     keys = _cols(keys)
     order_by = list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + rest]).alias("_best")
-    agg = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return agg.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order_by + rest])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_with_ties(df: DataFrame, keys: str | Sequence[str], order_col: str) -> DataFrame:

@@ -38,7 +38,7 @@ def upsert_step(batch: DataFrame, previous) -> dict[str, DataFrame]:
     latest = relational.latest_per_key(latest, "booking_id", CURRENT_ORDER)
     tomb = dels if old_tomb is None else old_tomb.unionByName(dels)
     tomb = tomb.groupBy("booking_id").agg(F.max("deleted_at").alias("deleted_at"))
-    return {"latest": latest, "tombstones": tomb, "current": current_view(latest, tomb)}
+    return {"latest": latest, "tombstones": tomb}
 
 
 def stream_upsert(spark: SparkSession, feed_path: str, deletes_path: str, state_dir: str,
@@ -46,16 +46,19 @@ def stream_upsert(spark: SparkSession, feed_path: str, deletes_path: str, state_
     """Keep the current-bookings table up to date from the feed and both deletion feeds.
 
     Runs until all available input is processed (restartable: the checkpoint
-    below ``state_dir`` resumes where it stopped), writes the state, and
-    returns the current table.
+    below ``state_dir`` resumes where it stopped), writes the state (latest
+    version per booking and latest deletion per booking), and returns the
+    current table as a view over the two.
     """
     feed = stream_source(spark, feed_path, max_files).select(*FEED_COLUMNS, F.lit("b").alias("_kind"))
     dels = stream_source(spark, deletes_path, max_files).select("booking_id", "deleted_at", F.lit("d").alias("_kind"))
     both = feed.unionByName(dels, allowMissingColumns=True)
     state = VersionedState(spark, f"{state_dir}/state")
     run_available(both, keyed_batch_writer(state, upsert_step), f"{state_dir}/checkpoint")
-    cur = state.read("current")
-    return cur if cur is not None else spark.read.parquet(feed_path).limit(0).select(*FEED_COLUMNS)
+    latest, tomb = state.read("latest"), state.read("tombstones")
+    if latest is None:
+        return spark.read.parquet(feed_path).limit(0).select(*FEED_COLUMNS)
+    return current_view(latest, tomb)
 
 
 def booking_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
