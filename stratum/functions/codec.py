@@ -1,0 +1,49 @@
+"""Text payload codecs for archives: Base64 of zlib-deflated UTF-8, and back.
+
+Spark has no built-in deflate, so these are Arrow-batched pandas UDFs: each
+task compresses a whole batch of values with the standard library, with no
+per-row round trip to the JVM. Use them only where an archive must hold this
+form; a Parquet column compressed by the file codec is cheaper to write and
+read.
+"""
+
+from __future__ import annotations
+
+import base64
+import functools
+import zlib
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+
+def _deflate(v):
+    return None if v is None else base64.b64encode(zlib.compress(v.encode("utf-8"))).decode("ascii")
+
+
+def _inflate(v):
+    return None if v is None else zlib.decompress(base64.b64decode(v)).decode("utf-8")
+
+
+@functools.cache
+def _batch_udfs():
+    """The two pandas UDFs, built on first use (a UDF needs a running session)."""
+    def deflate(s: pd.Series) -> pd.Series:
+        return s.map(_deflate)
+
+    def inflate(s: pd.Series) -> pd.Series:
+        return s.map(_inflate)
+
+    return pandas_udf(deflate, "string"), pandas_udf(inflate, "string")
+
+
+def zlib_base64(c: str | Column) -> Column:
+    """Base64 text of the zlib-compressed UTF-8 bytes; NULL stays NULL."""
+    return _batch_udfs()[0](F.col(c) if isinstance(c, str) else c)
+
+
+def from_zlib_base64(c: str | Column) -> Column:
+    """The text that ``zlib_base64`` encoded; NULL stays NULL."""
+    return _batch_udfs()[1](F.col(c) if isinstance(c, str) else c)

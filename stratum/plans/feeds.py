@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions import dates, nested, text
+from stratum.functions import codec, dates, nested, text
 from stratum.operators import quality, relational
 from stratum.sources.tables import read_table
 
@@ -81,12 +81,33 @@ def record_key(feed_col: str = "feed", json_col: str = "record_json") -> Column:
     return expr
 
 
-def archive_pages(pages: DataFrame) -> DataFrame:
-    """The page archive: one row per fetched page with its load time, record count and URL."""
+def archive_pages(pages: DataFrame, codec: str | None = None) -> DataFrame:
+    """The page archive: one row per fetched page with its load time, record count and URL.
+
+    ``payload`` is the response text unchanged, or with ``codec="zlib"`` its
+    Base64-of-zlib form (``codec.zlib_base64``), which ``pages_from_archive``
+    decodes back exactly.
+    """
+    payload = F.col("response_data") if codec is None else _encode(codec)(F.col("response_data"))
     return with_results(pages).select(
         "page_id", "feed", F.col("page_num").alias("page_index"), F.col("batch_time").alias("create_time"),
-        F.size("results").cast("int").alias("response_object_count"), "query_url",
-        F.col("response_data").alias("payload"))
+        F.size("results").cast("int").alias("response_object_count"), "query_url", payload.alias("payload"))
+
+
+def _encode(codec_name: str):
+    if codec_name != "zlib":
+        raise ValueError(f"unknown payload codec {codec_name!r}")
+    return codec.zlib_base64
+
+
+def pages_from_archive(archive: DataFrame, codec_name: str | None = None) -> DataFrame:
+    """Pages in the shape of the fetched feed, rebuilt from the page archive (for replay without the API)."""
+    if codec_name not in (None, "zlib"):
+        raise ValueError(f"unknown payload codec {codec_name!r}")
+    body = F.col("payload") if codec_name is None else codec.from_zlib_base64("payload")
+    return archive.select("page_id", "feed", F.col("create_time").alias("batch_time"),
+                          F.col("page_index").alias("page_num"), "query_url",
+                          F.col("response_object_count").alias("object_count"), body.alias("response_data"))
 
 
 def archive_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,16 @@ def test_ingest_feed_runs_any_spec_on_hand_built_pages(spark):
     assert Counter((r["page_id"], r["position"], r["exception_type"], r["api_name"]) for r in ex.collect()) == Counter(
         [(1, 1, "Field_Length_Excess", "termination"), (1, 2, "Field_Null_Value", "termination"),
          (2, 1, "Field_Null_Value", "termination")])
+
+
+def test_zlib_page_archive_decodes_exactly_and_replays_the_same_load(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    pages = feeds.feed_pages(spark, d)
+    archive = feeds.archive_pages(pages, codec="zlib")
+    assert archive.filter(F.col("payload").startswith("{")).count() == 0
+    back = feeds.pages_from_archive(archive, "zlib")
+    pairs = back.select("page_id", "response_data").exceptAll(pages.select("page_id", "response_data"))
+    assert pairs.count() == 0 and back.count() == pages.count()
+    day = pages.filter("feed = 'staff'").select(F.max(F.to_date("batch_time"))).first()[0]
+    replayed = feeds.staff_loadable(feeds.staff_checked(back.filter(F.to_date("batch_time") == day)))
+    assert Counter(tuple(r) for r in replayed.collect()) == loaded(d, day)
