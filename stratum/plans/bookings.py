@@ -315,33 +315,38 @@ def partner_fallback_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.fallback_key_join(partner_codes(roles), directory)
 
 
-def leads_as_of(pairs: DataFrame, roles: DataFrame, job_col: str = "job_id", day_col: str = "day") -> DataFrame:
-    """Per (job, day): the engagement row of the job with the latest period end on or before the day.
+def lead_intervals(roles: DataFrame) -> DataFrame:
+    """Per job, each engagement row with the days it leads: from its period end until the next one.
 
-    Ties go to the smallest assignment id; no row gives NULLs. ``pairs`` should
-    be distinct (job, day) pairs: a job holding a large share of bookings then
-    contributes one row per day, not one per booking day, so the as-of lookup
-    stays small and unskewed.
+    On a day, the job's lead is the row with the latest period end on or
+    before that day (ties: smallest assignment id); so a row leads from its
+    period end (included) to the job's next period end (excluded), the last
+    one without end. One to three rows per job, so the window groups are tiny.
     """
-    r = roles.select(F.col("job_key").alias("_job"), "period_end", "assignment_id", "partner_code", "manager_code")
-    j = pairs.join(r, (F.col(job_col) == F.col("_job")) & (F.col("period_end") <= F.col(day_col)), "left")
-    best = F.max(F.struct(F.col("period_end"), (-F.col("assignment_id").cast("long")).alias("_na"),
-                          F.col("partner_code"), F.col("manager_code")))
-    g = j.groupBy(job_col, day_col).agg(best.alias("_b"))
-    return g.select(job_col, day_col, F.col("_b.partner_code").alias("partner_code"),
-                    F.col("_b.manager_code").alias("manager_code"))
+    first = roles.groupBy("job_key", "period_end").agg(
+        F.min(F.struct("assignment_id", "partner_code", "manager_code")).alias("_r"))
+    w = Window.partitionBy("job_key").orderBy("period_end")
+    return first.select(F.col("job_key").alias("_job"), F.col("period_end").alias("_from"),
+                        F.lead("period_end").over(w).alias("_to"),
+                        F.col("_r.partner_code").alias("partner_code"), F.col("_r.manager_code").alias("manager_code"))
 
 
 def booking_day_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily booking rows widened with the job's partner, manager and the partner's directory id."""
+    """Daily booking rows widened with the job's partner, manager and the partner's directory id.
+
+    The leads are read as validity intervals per job (one to three per job) and
+    widened with the partner's directory id first; the daily rows then join
+    them once on the job and the day range. The daily rows are computed once,
+    and a job holding a large share of them meets only its few intervals.
+    """
     days = daily_utilization(spark, data_dir).select("booking_id", "day", "job_id")
     roles = read_table(spark, data_dir, "engagement_roles")
-    pairs = days.select("job_id", "day").distinct()
-    leads = leads_as_of(pairs, roles)
     matched = partner_fallback_match(spark, data_dir).select(
         F.col("partner_code").alias("_pc"), F.col("staff_id").alias("partner_staff_id"))
-    leads = leads.join(matched, F.trim(F.col("partner_code")) == F.col("_pc"), "left").drop("_pc")
-    return days.join(leads, ["job_id", "day"], "left").select(
+    leads = lead_intervals(roles).join(matched, F.trim(F.col("partner_code")) == F.col("_pc"), "left").drop("_pc")
+    on = ((F.col("job_id") == F.col("_job")) & (F.col("day") >= F.col("_from"))
+          & (F.col("_to").isNull() | (F.col("day") < F.col("_to"))))
+    return days.join(leads, on, "left").select(
         "booking_id", "day", "job_id", "partner_code", "manager_code", "partner_staff_id")
 
 
