@@ -1,23 +1,26 @@
 """Booking feeds as streams: current-table upsert with deletions, re-delivery dedup, arrival counts.
 
-All three keep their result in versioned state tables written by
-``foreachBatch`` (see ``stratum.streaming.state``), with the stream checkpoint
-recording which input has been read. Every fold is a commutative reduction
-per key (latest version, latest deletion, earliest arrival, count), so the
-result does not depend on how the input is split into batches or in which
-order files arrive, and a replayed batch is skipped.
+Each keeps its result in state tables written by ``foreachBatch`` (see
+``stratum.streaming.state``), with the stream checkpoint recording which input
+has been read. Every fold is a commutative reduction per key (latest version,
+latest deletion, earliest arrival, count), so the result does not depend on
+how the input is split into batches or in which order files arrive. The
+upsert's folds are idempotent, so its state is partitioned by booking-id range
+and a batch rewrites only the partitions it touches; the de-duplication and
+count streams keep versioned state, where a replayed batch is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators import relational
 from stratum.plans.bookings import CURRENT_ORDER
 from stratum.session import work_path
 from stratum.sources.tables import table_path
-from stratum.streaming.state import VersionedState, hour_window, keyed_batch_writer, run_available, stream_source
+from stratum.streaming.state import (PartitionedState, VersionedState, hour_window, keyed_batch_writer,
+                                     run_available, stream_source)
 
 FEED_COLUMNS = ["booking_id", "employee_id", "worker_id", "staff_id", "job_id", "job_code", "client_code",
                 "office_code", "start_ts", "end_ts", "loading", "status", "updated", "loaded"]
@@ -30,35 +33,56 @@ def current_view(latest: DataFrame, tombstones: DataFrame) -> DataFrame:
     return j.filter(F.col("deleted_at").isNull() | (F.col("deleted_at") < F.col("updated"))).select(*latest.columns)
 
 
-def upsert_step(batch: DataFrame, previous) -> dict[str, DataFrame]:
-    rows = batch.filter(F.col("_kind") == "b").select(*FEED_COLUMNS)
-    dels = batch.filter(F.col("_kind") == "d").select("booking_id", "deleted_at")
-    old_latest, old_tomb = previous("latest"), previous("tombstones")
-    latest = rows if old_latest is None else old_latest.unionByName(rows)
-    latest = relational.latest_per_key(latest, "booking_id", CURRENT_ORDER)
-    tomb = dels if old_tomb is None else old_tomb.unionByName(dels)
-    tomb = tomb.groupBy("booking_id").agg(F.max("deleted_at").alias("deleted_at"))
-    return {"latest": latest, "tombstones": tomb}
+def booking_part(width: int) -> Column:
+    """State partition of a booking: its id range of ``width`` ids (recent bookings share few partitions)."""
+    return F.floor(F.col("booking_id") / F.lit(width)).cast("long")
+
+
+def upsert_writer(state: PartitionedState, part_width: int):
+    """``foreachBatch`` function folding a batch of feed rows and deletions into the partitioned state."""
+    def latest(df: DataFrame) -> DataFrame:
+        return relational.latest_per_key(df, "booking_id", CURRENT_ORDER)
+
+    def last_deletion(df: DataFrame) -> DataFrame:
+        return df.groupBy("booking_id", PartitionedState.PART).agg(F.max("deleted_at").alias("deleted_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            rows = batch.filter(F.col("_kind") == "b").select(*FEED_COLUMNS)
+            dels = batch.filter(F.col("_kind") == "d").select("booking_id", "deleted_at")
+            state.merge("latest", rows, booking_part(part_width), latest)
+            state.merge("tombstones", dels, booking_part(part_width), last_deletion)
+        finally:
+            batch.unpersist()
+
+    return write
 
 
 def stream_upsert(spark: SparkSession, feed_path: str, deletes_path: str, state_dir: str,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None, part_width: int = 1_000_000) -> DataFrame:
     """Keep the current-bookings table up to date from the feed and both deletion feeds.
 
     Runs until all available input is processed (restartable: the checkpoint
-    below ``state_dir`` resumes where it stopped), writes the state (latest
-    version per booking and latest deletion per booking), and returns the
-    current table as a view over the two.
+    below ``state_dir`` resumes where it stopped) and returns the current
+    table, a view over the two state tables: latest version per booking and
+    latest deletion per booking. Both are partitioned by booking-id range
+    (``part_width`` ids per partition), and a micro-batch rewrites only the
+    partitions it touches. Both folds are idempotent, so a replayed batch
+    changes nothing.
     """
     feed = stream_source(spark, feed_path, max_files).select(*FEED_COLUMNS, F.lit("b").alias("_kind"))
     dels = stream_source(spark, deletes_path, max_files).select("booking_id", "deleted_at", F.lit("d").alias("_kind"))
     both = feed.unionByName(dels, allowMissingColumns=True)
-    state = VersionedState(spark, f"{state_dir}/state")
-    run_available(both, keyed_batch_writer(state, upsert_step), f"{state_dir}/checkpoint")
+    state = PartitionedState(spark, f"{state_dir}/state")
+    run_available(both, upsert_writer(state, part_width), f"{state_dir}/checkpoint")
     latest, tomb = state.read("latest"), state.read("tombstones")
     if latest is None:
         return spark.read.parquet(feed_path).limit(0).select(*FEED_COLUMNS)
-    return current_view(latest, tomb)
+    latest = latest.select(*FEED_COLUMNS)
+    if tomb is None:
+        return latest
+    return current_view(latest, tomb.select("booking_id", "deleted_at"))
 
 
 def booking_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

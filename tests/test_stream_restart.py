@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.session import work_path
@@ -25,19 +26,20 @@ def stage_halves(spark, data_dir, root):
     return first, second, f"{root}/feed", f"{root}/deletes"
 
 
-def test_upsert_in_small_batches_and_two_runs_equals_one_run(spark, data_root):
+@pytest.mark.parametrize("part_width", [1_000_000, 997])
+def test_upsert_in_small_batches_and_two_runs_equals_one_run(spark, data_root, part_width):
     d = os.path.join(data_root, "sf0.01")
     root = work_path(spark, "stream-restart")
     first, second, feed_dir, del_dir = stage_halves(spark, d, root)
     first.repartition(3).write.parquet(feed_dir)
     state = f"{root}/state"
-    part = streams.stream_upsert(spark, feed_dir, del_dir, state, max_files=1)
+    part = streams.stream_upsert(spark, feed_dir, del_dir, state, max_files=1, part_width=part_width)
     assert part.count() > 0
     second.repartition(3).write.mode("append").parquet(feed_dir)
-    resumed = bag(streams.stream_upsert(spark, feed_dir, del_dir, state, max_files=1))
-    once = bag(streams.stream_upsert(spark, feed_dir, del_dir, f"{root}/once"))
+    resumed = bag(streams.stream_upsert(spark, feed_dir, del_dir, state, max_files=1, part_width=part_width))
+    once = bag(streams.stream_upsert(spark, feed_dir, del_dir, f"{root}/once", part_width=part_width))
     assert resumed == once
-    assert bag(streams.stream_upsert(spark, feed_dir, del_dir, state, max_files=1)) == once
+    assert bag(streams.stream_upsert(spark, feed_dir, del_dir, state, max_files=1, part_width=part_width)) == once
     batch = streams.booking_stream_upsert(spark, d)
     assert bag(batch) == once
 
