@@ -51,8 +51,14 @@ def upsert_writer(state: PartitionedState, part_width: int):
         try:
             rows = batch.filter(F.col("_kind") == "b").select(*FEED_COLUMNS)
             dels = batch.filter(F.col("_kind") == "d").select("booking_id", "deleted_at")
-            state.merge("latest", rows, booking_part(part_width), latest)
-            state.merge("tombstones", dels, booking_part(part_width), last_deletion)
+            touched = set(state.merge("latest", rows, booking_part(part_width), latest))
+            touched |= set(state.merge("tombstones", dels, booking_part(part_width), last_deletion))
+            if touched:
+                in_touched = F.col(PartitionedState.PART).isin(sorted(touched))
+                lat, tomb = state.read("latest").filter(in_touched), state.read("tombstones")
+                cur = lat if tomb is None else current_view(lat, tomb.filter(in_touched).select("booking_id",
+                                                                                                 "deleted_at"))
+                state.replace("current", touched, cur)
         finally:
             batch.unpersist()
 
@@ -65,24 +71,22 @@ def stream_upsert(spark: SparkSession, feed_path: str, deletes_path: str, state_
 
     Runs until all available input is processed (restartable: the checkpoint
     below ``state_dir`` resumes where it stopped) and returns the current
-    table, a view over the two state tables: latest version per booking and
-    latest deletion per booking. Both are partitioned by booking-id range
-    (``part_width`` ids per partition), and a micro-batch rewrites only the
-    partitions it touches. Both folds are idempotent, so a replayed batch
-    changes nothing.
+    table, written below ``state_dir`` beside the latest version per booking
+    and the latest deletion per booking. All three are partitioned by
+    booking-id range (``part_width`` ids per partition); a micro-batch rewrites
+    only the partitions it touches, and the current table's touched
+    partitions are rebuilt from the other two. The folds are idempotent, so a
+    replayed batch changes nothing.
     """
     feed = stream_source(spark, feed_path, max_files).select(*FEED_COLUMNS, F.lit("b").alias("_kind"))
     dels = stream_source(spark, deletes_path, max_files).select("booking_id", "deleted_at", F.lit("d").alias("_kind"))
     both = feed.unionByName(dels, allowMissingColumns=True)
     state = PartitionedState(spark, f"{state_dir}/state")
     run_available(both, upsert_writer(state, part_width), f"{state_dir}/checkpoint")
-    latest, tomb = state.read("latest"), state.read("tombstones")
-    if latest is None:
+    cur = state.read("current")
+    if cur is None:
         return spark.read.parquet(feed_path).limit(0).select(*FEED_COLUMNS)
-    latest = latest.select(*FEED_COLUMNS)
-    if tomb is None:
-        return latest
-    return current_view(latest, tomb.select("booking_id", "deleted_at"))
+    return cur.select(*FEED_COLUMNS)
 
 
 def booking_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,24 @@ def test_dedup_and_window_counts_do_not_depend_on_batching(spark, data_root):
     win = bag(streams.stream_window_counts(spark, feed_dir, f"{root}/win", max_files=1))
     assert dedup == bag(streams.stream_dedup(spark, feed_dir, f"{root}/dedup-once"))
     assert win == bag(streams.stream_window_counts(spark, feed_dir, f"{root}/win-once"))
+
+
+def test_deleting_every_booking_of_a_partition_empties_it(spark):
+    import datetime as dt
+
+    root = work_path(spark, "stream-empty-part")
+    t = dt.datetime(2024, 1, 1, 9)
+    cols = ("booking_id long, employee_id string, worker_id string, staff_id string, job_id string, job_code string, "
+            "client_code string, office_code string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
+            "loading decimal(6,2), status string, updated timestamp_ntz, loaded timestamp_ntz")
+    rows = [(b, "E", "W1", "S1", "J1", "C", "CL", "O", t, t, None, "Confirmed", t, t) for b in (5, 2005, 2006)]
+    spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{root}/feed")
+    dels = "booking_id long, deleted_at timestamp_ntz, feed string"
+    spark.createDataFrame([], dels).coalesce(1).write.parquet(f"{root}/deletes")
+    first = streams.stream_upsert(spark, f"{root}/feed", f"{root}/deletes", f"{root}/s", part_width=1000)
+    assert sorted(r[0] for r in first.select("booking_id").collect()) == [5, 2005, 2006]
+    later = t + dt.timedelta(days=1)
+    spark.createDataFrame([(5, later, "batch"), (2006, later, "realtime")], dels).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/deletes")
+    after = streams.stream_upsert(spark, f"{root}/feed", f"{root}/deletes", f"{root}/s", part_width=1000)
+    assert sorted(r[0] for r in after.select("booking_id").collect()) == [2005]
