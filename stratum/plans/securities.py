@@ -257,30 +257,36 @@ def _current_version(spark: SparkSession, state: str) -> str | None:
     return row["version"] if row else None
 
 
+def _ntz(t: dt.datetime) -> Column:
+    """A zone-less timestamp literal built from text, so no time zone enters the conversion."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def run_master_job(spark: SparkSession, rows: DataFrame, state: str) -> DataFrame:
-    """Apply every drop newer than the last applied one and log the changes.
+    """Apply every drop newer than the last applied one, one drop at a time, and log the changes.
 
-    All new drops of a run are folded in one pass: the merge and the history
-    order rows by batch time, so the result equals applying them one at a
-    time. The stored version is the newest applied batch time, so a rerun
-    applies nothing twice. Returns the change log of the versions the new drops
+    Drops are taken in the order of their file-name time; each is staged,
+    merged, retired, versioned and conformed against the state the previous
+    drop left, and writes its own version (the master list once per drop).
+    The stored version is the newest applied batch time, so a rerun applies
+    nothing twice. Returns the change log of the versions the new drops
     opened, with the drop that opened each.
     """
     applied = _current_version(spark, state)
     fresh = rows
     if applied:
-        since = dt.datetime.strptime(applied, "%Y%m%d%H%M%S")
-        fresh = rows.filter(F.col("drop_time") > F.lit(since).cast("timestamp_ntz"))
-    newest = fresh.select(F.max("drop_time")).first()[0]
-    if newest is None:
+        fresh = rows.filter(F.col("drop_time") > _ntz(dt.datetime.strptime(applied, "%Y%m%d%H%M%S")))
+    times = sorted(r[0] for r in fresh.select("drop_time").distinct().collect())  # one row per new drop file
+    if not times:
         return spark.createDataFrame([], "ticker_symbol string, security_type string, start_dt timestamp_ntz, "
                                          "end_dt timestamp_ntz, mark string, security_status string, name string, "
                                          "drop_time timestamp_ntz")
-    version = newest.strftime("%Y%m%d%H%M%S")
-    apply_drops(spark, fresh, state, version)
+    for t in times:
+        apply_drops(spark, fresh.filter(F.col("drop_time") == _ntz(t)), state, t.strftime("%Y%m%d%H%M%S"))
+    version = times[-1].strftime("%Y%m%d%H%M%S")
     log = history.change_log(spark.read.parquet(f"{state}/history/{version}"), KEYS)
     if applied:
-        log = log.filter(F.col("drop_time") > F.lit(dt.datetime.strptime(applied, "%Y%m%d%H%M%S")).cast("timestamp_ntz"))
+        log = log.filter(F.col("drop_time") > _ntz(dt.datetime.strptime(applied, "%Y%m%d%H%M%S")))
     return log.select(*KEYS, "start_dt", "end_dt", "mark", "security_status", "name", "drop_time")
 
 
