@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `root` is the component's smallest node. In each round every node hands its larger
     neighbours, then its smaller ones, to its smallest neighbour, until nothing changes; the
-    number of rounds grows with the logarithm of a component's size. Links to itself and
-    repeated links don't matter; links with a NULL are ignored.
+    number of rounds grows with the logarithm of a component's size. Repeated links don't
+    matter; links with a NULL or from a node to itself are ignored.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
