@@ -9,6 +9,8 @@ by a fixed number of hours, and are printed in the display form
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime | str | Column) -> Column:
+    """A zone-less timestamp literal built from text, so the session's time zone doesn't shift it."""
+    return (value if isinstance(value, Column) else F.lit(str(value))).cast("timestamp_ntz")
+
+
 def iso_to_ntz(v: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.fff]`` (a trailing zone mark is ignored) as TIMESTAMP_NTZ; NULL if invalid."""
     v = _col(v)
@@ -63,7 +70,7 @@ def parse_epoch_date(v: str | Column, shift_hours: int = 8) -> Column:
     digits = F.regexp_extract(v, r"(\d+)", 1)
     secs = (F.when(F.length(digits) == 10, digits.cast("long"))
             .when(F.length(digits) == 13, F.floor(digits.cast("long") / F.lit(1000)).cast("long")))
-    ts = F.timestamp_add("SECOND", secs, F.lit(EPOCH).cast("timestamp_ntz"))
+    ts = F.timestamp_add("SECOND", secs, ntz(EPOCH))
     return F.when(secs.isNotNull(), shift_and_format(ts, shift_hours))
 
 

@@ -45,6 +45,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from stratum.functions.dates import ntz
+
 FORMAT = "stratum_api"
 READ_SCHEMA = ("feed string, request_key string, page_num int, query_url string, object_count int, "
                "record_count int, response_data string, attempts int")
@@ -211,10 +213,7 @@ class ApiReader(DataSourceReader):
         for page in range(spec["first"], spec["last"]):
             url = with_params(spec["url"], {"$skip": page * self.page_size, "$top": self.page_size})
             body, n = self._fetch(get, url)
-            row, _, recs = self._row(spec["url"], page, url, body, n)
-            if not recs:
-                return
-            yield row
+            yield self._row(spec["url"], page, url, body, n)[0]
 
     def _read_link(self, get, seed: str) -> Iterator[tuple]:
         url, page, seen = seed, 0, set()
@@ -279,5 +278,5 @@ def fetch_pages(spark: SparkSession, load_time, **options) -> DataFrame:
     raw = spark.read.format(FORMAT).options(**opts).load()
     return raw.select(
         F.xxhash64("feed", "query_url", F.lit(str(load_time))).alias("page_id"), "feed",
-        F.lit(load_time).cast("timestamp_ntz").alias("batch_time"), "page_num", "query_url", "object_count",
+        ntz(load_time).alias("batch_time"), "page_num", "query_url", "object_count",
         "response_data", "request_key", "record_count", "attempts")

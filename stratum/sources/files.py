@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import urllib.parse
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratum.functions.dates import ntz
+
 STAMP = r"(\d{14})"
 
 
@@ -35,8 +39,8 @@ def file_drop_scan(files: DataFrame, now: dt.datetime, lookback_seconds: int = 5
                    name_col: str = "file_name") -> DataFrame:
     """Files whose name time lies in ``(now - lookback, now]``; unparsable names are skipped."""
     t = drop_time(name_col)
-    lo = F.lit(now - dt.timedelta(seconds=lookback_seconds)).cast("timestamp_ntz")
-    hi = F.lit(now).cast("timestamp_ntz")
+    lo = ntz(now - dt.timedelta(seconds=lookback_seconds))
+    hi = ntz(now)
     return files.withColumn("drop_time", t).filter((F.col("drop_time") > lo) & (F.col("drop_time") <= hi))
 
 
@@ -59,13 +63,34 @@ def csv_scan(spark: SparkSession, path: str, mapping: Mapping[str, str] | None =
              schema: StructType | None = None, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Read header CSV files as text, normalise headers, rename by ``mapping`` and cast to ``schema``.
 
-    Columns are read as strings (identifiers that look numeric stay text) and
-    cast with ``try_cast`` so a bad value becomes NULL instead of failing the
-    load. Each row keeps its source file name.
+    Quoted values may hold separators, line breaks and doubled quotes. Each
+    file's columns are matched by its own header, so their order may differ
+    from file to file. Columns are read as strings (identifiers that look
+    numeric stay text) and cast with ``try_cast`` so a bad value becomes NULL
+    instead of failing the load. Each row keeps its source file name.
     """
-    raw = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    renamed = raw.toDF(*[clean_header(c) for c in raw.columns])
+    lines = spark.read.option("encoding", encoding).text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                                                      F.col("_metadata.file_block_start").alias("start"))
+    # one row per file: a file's first block is read by one task, in order
+    heads = lines.filter("start = 0").groupBy("file").agg(F.first("value").alias("head"))
+    alike = heads.groupBy("head").agg(F.collect_list("file").alias("files")).collect()
+    reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding).option("inferSchema", False)
+              .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE"))
+    frames = []
+    for row in alike:
+        raw = reader.csv([_decoded(file) for file in row["files"]])
+        frames.append(_to_table(raw.toDF(*[clean_header(c) for c in raw.columns]), mapping, schema))
+    if not frames:
+        raise FileNotFoundError(f"no CSV file with a header below {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _decoded(uri: str) -> str:
+    """A file's path from its URI, which escapes spaces and other signs."""
+    return urllib.parse.unquote(uri)
+
+
+def _to_table(renamed: DataFrame, mapping: Mapping[str, str] | None, schema: StructType | None) -> DataFrame:
     if mapping:
         renamed = renamed.select(*[F.col(src).alias(dst) for src, dst in mapping.items() if src in renamed.columns])
     if schema is not None:

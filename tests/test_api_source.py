@@ -66,18 +66,18 @@ def test_client_error_fails_at_once_and_server_error_after_four_attempts():
     assert len(calls) == 4
 
 
-def test_offset_paging_reads_declared_count_and_stops_at_an_empty_page(spark, tmp_path):
+def test_offset_paging_reads_every_declared_page_past_empty_ones(spark, tmp_path):
     folder = str(tmp_path)
     base = "https://api.test/Staff?$format=json"
-    record(folder, "https://api.test/Staff/$count", "7")
-    for k, recs in enumerate([[{"userId": "a"}, {"userId": "b"}, {"userId": "c"}],
-                              [{"userId": "d"}, {"userId": "e"}, {"userId": "f"}]]):
-        record(folder, f"{base}&$skip={k * 3}&$top=3", page(recs, count=3))
-    record(folder, f"{base}&$skip=6&$top=3", page([]))  # declared 7, but the API has only 6 records
-    df = api.fetch_pages(spark, LOAD, mode="offset", feed="staff", transport=f"file:{folder}",
-                         endpoints=[{"url": base}], page_size=3, pages_per_partition=1)
-    rows = sorted(df.select("page_num", "record_count", "attempts").collect())
-    assert [tuple(r) for r in rows] == [(0, 3, 1), (1, 3, 1)]
+    record(folder, "https://api.test/Staff/$count", "10")
+    pages = [[{"userId": "a"}, {"userId": "b"}, {"userId": "c"}], [], [{"userId": "d"}, {"userId": "e"}, {"userId": "f"}], []]
+    for k, recs in enumerate(pages):
+        record(folder, f"{base}&$skip={k * 3}&$top=3", page(recs, count=len(recs)))
+    for together in (1, 10):
+        df = api.fetch_pages(spark, LOAD, mode="offset", feed="staff", transport=f"file:{folder}",
+                             endpoints=[{"url": base}], page_size=3, pages_per_partition=together)
+        rows = sorted(df.select("page_num", "record_count", "attempts").collect())
+        assert [tuple(r) for r in rows] == [(0, 3, 1), (1, 0, 1), (2, 3, 1), (3, 0, 1)]
     assert df.select("batch_time").distinct().first()[0] == LOAD
 
 

@@ -71,6 +71,16 @@ def test_column_index_and_header_cleaning():
     assert files.clean_header("Sub.category") == "sub_category"
 
 
+def test_survey_csv_keeps_quoted_records_whole_and_matches_columns_by_name(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    (tmp_path / "a 1.csv").write_text('year,comment\n2023,"line one\nline two"\n2023,"said ""no, never"" twice"\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("comment,year\nswapped,2024\n", encoding="utf-8")
+    schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("comment", T.StringType())])
+    got = sorted(tuple(r) for r in files.csv_scan(spark, str(tmp_path), schema=schema).select("year", "comment").collect())
+    assert got == [(2023, "line one\nline two"), (2023, 'said "no, never" twice'), (2024, "swapped")]
+
+
 def test_survey_csv_headers_map_to_the_fixed_table(spark, tmp_path):
     (tmp_path / "survey_2023.csv").write_text(
         "﻿X.U.FEFF.Year,Pulse.Survey.Code,Answer,Extra\n2023,P1,\"yes, mostly\",z\n2023,P2,,z\n", encoding="utf-8")
