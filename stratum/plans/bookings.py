@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import ntz
 from stratum.operators import allocation, identity, quality, relational
 from stratum.sources.tables import read_table
 
@@ -86,8 +87,8 @@ def booking_window_scan(spark: SparkSession, data_dir: str, end_day: dt.date = d
     lo = dt.datetime.combine(end_day - dt.timedelta(days=days), dt.time())
     hi = dt.datetime.combine(end_day + dt.timedelta(days=1), dt.time())
     feed = _feed(spark, data_dir)
-    return feed.filter((F.col("start_ts") >= F.lit(lo).cast("timestamp_ntz"))
-                       & (F.col("start_ts") < F.lit(hi).cast("timestamp_ntz"))) \
+    return feed.filter((F.col("start_ts") >= ntz(lo))
+                       & (F.col("start_ts") < ntz(hi))) \
         .select("booking_id", "staff_id", "job_id", "start_ts", "end_ts", "status", "updated")
 
 
@@ -109,7 +110,7 @@ def booking_backfill_slices(spark: SparkSession, data_dir: str, width_days: int
     slices = allocation.time_slices(spark, start, end, width_days * 86400, step_days * 86400)
     step_us = step_days * 86400 * 1_000_000
     width_us = width_days * 86400 * 1_000_000
-    s0 = F.lit(start).cast("timestamp_ntz")
+    s0 = ntz(start)
     off = F.timestamp_diff("MICROSECOND", s0, F.col("updated"))
     k = F.floor(off / F.lit(step_us)).cast("long")
     max_back = -(-width_days // step_days)  # how many earlier slices can still contain a row
@@ -134,7 +135,7 @@ def booking_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_stored(feed: DataFrame, cut: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    c = F.lit(cut).cast("timestamp_ntz")
+    c = ntz(cut)
     return feed.filter(F.col("loaded") < c), feed.filter(F.col("loaded") >= c)
 
 

@@ -21,9 +21,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import ntz
 from stratum.operators import history, quality, relational
 from stratum.sources.files import drop_time
 from stratum.sources.tables import read_table
+from stratum.streaming.state import CommitLog
 
 KEYS = ["ticker_symbol", "security_type"]
 COLS = ["security_id", "party_id", "security_status", "name", "subscription_ticker"]
@@ -118,7 +120,7 @@ def extend_history(hist: DataFrame | None, staged: DataFrame) -> DataFrame:
     rows = staged.select(*KEYS, *COLS, "update_time", "drop_time")
     if hist is None:
         return history_from_staged(rows)
-    is_open = F.col("end_dt") == F.lit(history.OPEN_TS).cast("timestamp_ntz")
+    is_open = F.col("end_dt") == ntz(history.OPEN_TS)
     closed = hist.filter(~is_open).select(*KEYS, *COLS, "start_dt", "end_dt", "drop_time")
     seeds = hist.filter(is_open).select(*KEYS, *COLS, F.col("start_dt").alias("update_time"), "drop_time")
     return closed.unionByName(history_from_staged(seeds.unionByName(rows)))
@@ -164,8 +166,8 @@ def recent_security_drops(spark: SparkSession, data_dir: str, now: dt.datetime =
                           lookback_seconds: int = 5600) -> DataFrame:
     """Drops whose batch time lies in ``(now - lookback, now]``, with their row counts."""
     rows = drops(spark, data_dir)
-    lo = F.lit(now - dt.timedelta(seconds=lookback_seconds)).cast("timestamp_ntz")
-    hi = F.lit(now).cast("timestamp_ntz")
+    lo = ntz(now - dt.timedelta(seconds=lookback_seconds))
+    hi = ntz(now)
     kept = rows.filter((F.col("drop_time") > lo) & (F.col("drop_time") <= hi))
     return kept.groupBy("file_name", "drop_time").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -224,9 +226,9 @@ def apply_drops(spark: SparkSession, batch: DataFrame, state: str, version: str)
     """Stage, merge, retire, version and conform the drops in ``batch`` against the stored state.
 
     ``state`` holds the master list, the history, the retired tickers and the
-    conformed list, one folder per applied version; ``_current`` names the
-    latest. Writing a new version and then the pointer makes a rerun of the
-    same version harmless.
+    conformed list, one folder per applied version; the newest commit names
+    the current one. Writing a new version and then its commit makes a rerun
+    of the same version harmless.
     """
     cur = _current_version(spark, state)
     master = _read_or_none(spark, f"{state}/master/{cur}") if cur else None
@@ -246,47 +248,51 @@ def apply_drops(spark: SparkSession, batch: DataFrame, state: str, version: str)
     new_hist.write.mode("overwrite").parquet(f"{state}/history/{version}")
     conform(spark.read.parquet(f"{state}/master/{version}"), gone).write.mode("overwrite") \
         .parquet(f"{state}/conformed/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{state}/_current")
     delisted.unpersist()
+    applied = _applied(spark, state)
+    CommitLog(spark, state).add({"version": version, "applied": [*applied, version]})
 
 
-def _current_version(spark: SparkSession, state: str) -> str | None:
-    cur = _read_or_none(spark, f"{state}/_current")
-    row = cur.first() if cur is not None else None
-    return row["version"] if row else None
+def _applied(spark: SparkSession, state: str) -> list[str]:
+    """The drop times in the current state, oldest first."""
+    last = CommitLog(spark, state).latest()
+    return last[1]["applied"] if last else []
 
 
-def _ntz(t: dt.datetime) -> Column:
-    """A zone-less timestamp literal built from text, so no time zone enters the conversion."""
-    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+def _current_version(spark: SparkSession, state: str) -> str | None:
+    last = CommitLog(spark, state).latest()
+    return last[1]["version"] if last else None
 
 
 def run_master_job(spark: SparkSession, rows: DataFrame, state: str) -> DataFrame:
-    """Apply every drop newer than the last applied one, one drop at a time, and log the changes.
-
-    Drops are taken in the order of their file-name time; each is staged,
-    merged, retired, versioned and conformed against the state the previous
-    drop left, and writes its own version (the master list once per drop).
-    The stored version is the newest applied batch time, so a rerun applies
-    nothing twice. Returns the change log of the versions the new drops
-    opened, with the drop that opened each.
+    """Apply every drop of ``rows`` that isn't applied yet, in the order of their times, and log the changes.
+
+    Each drop is staged, merged, retired, versioned and conformed against the
+    state the previous drop left, and writes its own version (the master list
+    once per drop). A drop that arrives late takes its place: the state returns
+    to the version before it, and it and all later drops are applied, which
+    ``rows`` must hold. A rerun applies nothing twice. Returns the change log of
+    the versions the applied drops opened, with the drop that opened each.
     """
-    applied = _current_version(spark, state)
-    fresh = rows
-    if applied:
-        fresh = rows.filter(F.col("drop_time") > _ntz(dt.datetime.strptime(applied, "%Y%m%d%H%M%S")))
-    times = sorted(r[0] for r in fresh.select("drop_time").distinct().collect())  # one row per new drop file
-    if not times:
+    applied = _applied(spark, state)
+    times = sorted(r[0] for r in rows.select("drop_time").distinct().collect() if r[0])  # one row per drop file
+    stamp = lambda t: t.strftime("%Y%m%d%H%M%S")
+    new = [t for t in times if stamp(t) not in applied]
+    if not new:
         return spark.createDataFrame([], "ticker_symbol string, security_type string, start_dt timestamp_ntz, "
                                          "end_dt timestamp_ntz, mark string, security_status string, name string, "
                                          "drop_time timestamp_ntz")
-    for t in times:
-        apply_drops(spark, fresh.filter(F.col("drop_time") == _ntz(t)), state, t.strftime("%Y%m%d%H%M%S"))
-    version = times[-1].strftime("%Y%m%d%H%M%S")
-    log = history.change_log(spark.read.parquet(f"{state}/history/{version}"), KEYS)
-    if applied:
-        log = log.filter(F.col("drop_time") > _ntz(dt.datetime.strptime(applied, "%Y%m%d%H%M%S")))
+    before = [version for version in applied if version < stamp(new[0])]
+    again = [t for t in times if t >= new[0]]
+    if missing := set(applied[len(before):]) - {stamp(t) for t in again}:
+        raise ValueError(f"drops after a late one are needed to apply it: {sorted(missing)}")
+    if len(before) < len(applied):
+        CommitLog(spark, state).add({"version": before[-1] if before else None, "applied": before})
+    for t in again:
+        apply_drops(spark, rows.filter(F.col("drop_time") == ntz(t)), state, stamp(t))
+    log = history.change_log(spark.read.parquet(f"{state}/history/{stamp(again[-1])}"), KEYS)
+    if before:
+        log = log.filter(F.col("drop_time") > ntz(dt.datetime.strptime(before[-1], "%Y%m%d%H%M%S")))
     return log.select(*KEYS, "start_dt", "end_dt", "mark", "security_status", "name", "drop_time")
 
 

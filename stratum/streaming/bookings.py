@@ -54,11 +54,10 @@ def upsert_writer(state: PartitionedState, part_width: int):
             touched = set(state.merge("latest", rows, booking_part(part_width), latest))
             touched |= set(state.merge("tombstones", dels, booking_part(part_width), last_deletion))
             if touched:
-                in_touched = F.col(PartitionedState.PART).isin(sorted(touched))
-                lat, tomb = state.read("latest").filter(in_touched), state.read("tombstones")
-                cur = lat if tomb is None else current_view(lat, tomb.filter(in_touched).select("booking_id",
-                                                                                                 "deleted_at"))
-                state.replace("current", touched, cur)
+                lat, tomb = state.read("latest", touched), state.read("tombstones", touched)
+                if lat is not None:
+                    cur = lat if tomb is None else current_view(lat, tomb.select("booking_id", "deleted_at"))
+                    state.replace("current", touched, cur)
         finally:
             batch.unpersist()
 

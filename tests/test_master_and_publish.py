@@ -43,6 +43,19 @@ def test_master_job_in_two_runs_equals_one_run_and_a_rerun_adds_nothing(spark, f
         assert bag(a) == bag(b.select(*a.columns)), part
 
 
+def test_a_late_drop_takes_its_place(spark, data_root):
+    rows = securities.drops(spark, os.path.join(data_root, "sf0.001"))
+    times = sorted(r[0] for r in rows.select("drop_time").distinct().collect())[:3]
+    some = lambda kept: rows.filter(F.col("drop_time").isin([F.lit(str(t)).cast("timestamp_ntz") for t in kept]))
+    late, whole = work_path(spark, "master-late"), work_path(spark, "master-in-order")
+    securities.run_master_job(spark, some([times[0], times[2]]), late)
+    securities.run_master_job(spark, some(times), late)
+    securities.run_master_job(spark, some(times), whole)
+    for part in ("master", "history", "conformed"):
+        a, b = (spark.read.parquet(f"{state}/{part}/{times[2]:%Y%m%d%H%M%S}") for state in (late, whole))
+        assert bag(a) == bag(b.select(*a.columns)), part
+
+
 def test_master_job_log_and_list_match_the_batch_jobs(spark, folder):
     rows = securities.drops(spark, folder)
     state = work_path(spark, "master-vs-batch")
