@@ -68,7 +68,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, whole: tuple[bytes, ...]
 class PieceEncoder:
     """Encodes batches of texts with a tokenizer file, remembering the ids of up to `max_pieces` pieces."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 600_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -83,7 +83,11 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces and store their ids."""
-        encoded = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encoded = [
+            piece.ids
+            for at in range(0, len(pieces), 4096)
+            for piece in self.tokenizer.encode_batch_fast(pieces[at : at + 4096], add_special_tokens=False)
+        ]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         first, total = len(self.known), int(counts.sum())
         if first + len(pieces) >= len(self.starts):

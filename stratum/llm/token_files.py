@@ -30,10 +30,10 @@ from stratum.llm.ragged import slices, spread
 MAGIC = b"SIDS"
 HEADER = struct.Struct("<4s5I")
 SHARD = "part int, shard int, n_ids long, doc_ids array<long>, lengths array<int>, payload binary"
-_BUCKETS = 20
+_BUCKETS = 18
 
 
-def compress(ids: np.ndarray, first_symbol: int, max_rules: int = 8192, rounds: int = 5) -> bytes:
+def compress(ids: np.ndarray, first_symbol: int, max_rules: int = 8192, rounds: int = 4) -> bytes:
     """Replace frequent pairs of `ids` (all below `first_symbol`) and return a shard's payload.
 
     Each round counts all neighbouring pairs and turns the most frequent into symbols
@@ -48,24 +48,28 @@ def compress(ids: np.ndarray, first_symbol: int, max_rules: int = 8192, rounds:
         bucket = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKETS)
         counts = np.bincount(bucket, minlength=1 << _BUCKETS)
         per_round = min(room, max_rules // rounds + 1)
-        least = max(16, int(np.partition(counts, -per_round)[-per_round]))
-        at = np.flatnonzero((counts >= least)[bucket])
-        keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        order = np.argsort(keys)
-        ordered = keys[order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) if len(at) else np.zeros(0, bool)
-        sizes = np.diff(np.append(np.flatnonzero(new), len(at)))
-        ranked = np.argsort(-sizes, kind="stable")[:per_round]
-        ranked = ranked[sizes[ranked] >= 8]
-        if not len(ranked):
+        frequent = np.argpartition(counts, -per_round)[-per_round:]
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        frequent = frequent[counts[frequent] >= 16]
+        if not len(frequent):
             break
-        rank = np.full(len(sizes), len(ranked), np.int64)
-        rank[ranked] = np.arange(len(ranked))
-        wanted = np.full(len(symbols) + 1, len(ranked), np.int32)  # by position of the pair, with a border on both sides
-        wanted[at[order] + 1] = rank[np.cumsum(new) - 1]
+        # One pair stands for each bucket; others that share it wait for a later round.
+        slot = np.full(1 << _BUCKETS, -1, np.int32)
+        slot[frequent] = np.arange(len(frequent))
+        slot = slot[bucket]
+        at = np.flatnonzero(slot >= 0)
+        slot, keys = slot[at], symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        pairs = np.zeros(len(frequent), np.uint64)
+        pairs[slot] = keys
+        same = pairs[slot] == keys
+        at, slot = at[same], slot[same]
+        worth = np.bincount(slot, minlength=len(frequent)) >= 8
+        rank = np.where(worth, np.cumsum(worth) - 1, worth.sum()).astype(np.int32)
+        pairs = pairs[worth]
+        wanted = np.full(len(symbols) + 1, len(pairs), np.int32)  # by position of the pair, with a border on both sides
+        wanted[at + 1] = rank[slot]
         here = wanted[1:-1]
-        taken = np.flatnonzero((here < len(ranked)) & (here < wanted[:-2]) & (here <= wanted[2:]))
-        pairs = ordered[new][ranked]
+        taken = np.flatnonzero((here < len(pairs)) & (here < wanted[:-2]) & (here <= wanted[2:]))
         symbols[taken] = first_symbol + len(left) + here[taken]
         left = np.append(left, (pairs >> np.uint64(32)).astype(np.uint32))
         right = np.append(right, pairs.astype(np.uint32))
