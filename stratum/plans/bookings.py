@@ -12,19 +12,24 @@ Each public job takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import ntz
 from stratum.operators import allocation, identity, quality, relational
-from stratum.sources.tables import read_table
+from stratum.session import work_path
+from stratum.sources.tables import read_table, stored
+from stratum.streaming.state import CommitLog
 
 CURRENT_ORDER = ["updated", "loaded", "staff_id", "worker_id", "status"]
 COMPARED_FIELDS = ["employee_id", "worker_id", "staff_id", "job_id", "job_code", "client_code", "office_code",
                    "start_ts", "end_ts", "loading", "status"]
 SERVING_NOT_NULL = ["booking_id", "staff_id", "job_id", "start_ts", "end_ts", "loading", "status"]
 STORED_BEFORE = dt.datetime(2025, 1, 1)
+MONTH_STARTS = tuple(dt.date(2025, month, 1) for month in range(1, 13))
 
 
 def norm_status(c: str = "status"):
@@ -196,9 +201,15 @@ def united_tombstones(deletes: DataFrame) -> DataFrame:
 
 
 def apply_booking_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bookings minus every booking with any deletion notice (the batch rule)."""
+    """Current bookings minus every booking with any deletion notice (the batch rule).
+
+    The notices, and how many of them match no booking, are stored.
+    """
     cur = current_bookings(_feed(spark, data_dir))
     tomb = united_tombstones(read_table(spark, data_dir, "booking_deletes"))
+    path = work_path(spark, "apply_booking_tombstones")
+    tomb = stored(tomb, f"{path}/deletions")
+    stored(tombstone_report(spark, data_dir), f"{path}/unmatched")
     kept = relational.delete_by_keys(cur, tomb, "booking_id")
     return kept.select("booking_id", "staff_id", "job_id", "status", "updated")
 
@@ -226,9 +237,9 @@ def booking_day_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         "booking_id", "day", "day_kind", "work_hours")
 
 
-def resolved_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bookings with the resolved staff id and directory attributes."""
-    cur = current_bookings(_feed(spark, data_dir))
+def resolved_bookings(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
+    """Current bookings with the resolved staff id and directory attributes; ``feed`` replaces the whole feed."""
+    cur = current_bookings(_feed(spark, data_dir) if feed is None else feed)
     directory = read_table(spark, data_dir, "staff_directory")
     aliases = read_table(spark, data_dir, "staff_alias")
     return identity.resolve_identity(cur, directory, aliases)
@@ -247,13 +258,74 @@ def utilization_days(resolved: DataFrame, calendar: DataFrame, status: str = "co
     return allocation.apply_holidays(days, calendar, "country_code")
 
 
-def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_days(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """Daily working hours of confirmed current bookings, net of the person's holidays."""
-    days = utilization_days(resolved_bookings(spark, data_dir), read_table(spark, data_dir, "work_calendar"))
+    days = utilization_days(resolved_bookings(spark, data_dir, feed), read_table(spark, data_dir, "work_calendar"))
     return days.select("booking_id", "day", "resolved_staff_id", "country_code", "job_id", "client_code",
                        "work_hours", "loading", "holiday_flag")
 
 
+def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table of daily working hours, with a report of late arrivals stored beside it."""
+    path = work_path(spark, "daily_utilization")
+    stored(booking_late_arrivals(spark, data_dir), f"{path}/late_arrivals")
+    return refresh_booking_days(spark, booking_days(spark, data_dir), f"{path}/days", "first")
+
+
+def refresh_booking_days(spark: SparkSession, days: DataFrame, state: str, run: str) -> DataFrame:
+    """Make the serving table below ``state`` hold exactly ``days``, keyed by booking and day, and return it.
+
+    Changed days are replaced, new ones added and those that ``days`` lacks removed. The commit
+    logs these counts per run. A run that stopped before its commit can be repeated; a committed
+    one isn't applied again.
+    """
+    log = CommitLog(spark, state)
+    last = log.latest()
+    if last and last[1]["run"] >= run:
+        return spark.read.parquet(last[1]["path"])
+    path = f"{state}/{run}-{uuid.uuid4().hex}"
+    after = stored(days, path)
+    if last:
+        key = ["booking_id", "day"]
+        sides = [df.select(*key, F.struct(*[c for c in days.columns if c not in key]).alias(side))
+                 for df, side in ((spark.read.parquet(last[1]["path"]), "old"), (after, "new"))]
+        changes = sides[0].join(sides[1], key, "full_outer").agg(
+            F.count_if(F.col("old").isNull()), F.count_if(F.expr("old is not null and new is not null and not old <=> new")),
+            F.count_if(F.col("new").isNull()), F.count("new")).first()
+    else:
+        rows = after.count()
+        changes = (rows, 0, 0, rows)
+    log.add({"run": run, "path": path, "reports": [*(last[1]["reports"] if last else []), [run, *changes]]})
+    return after
+
+
+def booking_day_refresh(spark: SparkSession, data_dir: str, runs: Sequence[dt.date] = MONTH_STARTS) -> DataFrame:
+    """Inserted, replaced and removed days of each monthly refresh of the serving table.
+
+    A refresh at midnight of its day sees the bookings loaded before then.
+    """
+    state = work_path(spark, "booking_day_refresh")
+    feed = _feed(spark, data_dir)
+    for day in runs:
+        seen = feed.filter(F.col("loaded") < ntz(dt.datetime.combine(day, dt.time())))
+        refresh_booking_days(spark, booking_days(spark, data_dir, seen), state, day.isoformat())
+    last = CommitLog(spark, state).latest()
+    reports = [(dt.date.fromisoformat(run), *counts) for run, *counts in last[1]["reports"]] if last else []
+    return spark.createDataFrame(reports, "run_date date, inserted long, replaced long, removed long, total_rows long")
+
+
+def job_hours_plan_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned hours from bookings beside hours charged in the revenue ledger, per job and month."""
+    planned = booking_days(spark, data_dir).select(
+        "job_id", F.trunc("day", "month").alias("month"), F.col("work_hours").cast("double").alias("planned"))
+    lines = read_table(spark, data_dir, "finance_entries").filter("ledger = 'revenue' and exclusion_key is null")
+    actual = lines.select(F.col("job_key").alias("job_id"), F.trunc("date_key", "month").alias("month"), F.col("hours").alias("actual"))
+    both = planned.unionByName(actual, allowMissingColumns=True)
+    return both.groupBy("job_id", "month").agg(
+        F.coalesce(F.sum("planned"), F.lit(0.0)).alias("planned_hours"),
+        F.coalesce(F.sum("actual"), F.lit(0)).cast("decimal(22,2)").alias("actual_hours"))
+
+
 def booking_spans(feed: DataFrame) -> DataFrame:
     """Distinct (job, worker, booking, start, end) of every delivered booking row, with their dates."""
     spans = feed.select("job_id", "worker_id", F.col("booking_id").alias("range_booking_id"), "start_ts",
@@ -286,7 +358,7 @@ def invalidate_deleted_booking_days(spark: SparkSession, data_dir: str,
                                     first_day: dt.date = dt.date(2025, 6, 1),
                                     last_day: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """Daily rows minus those of bookings deleted (either feed) on the given days."""
-    days = daily_utilization(spark, data_dir)
+    days = booking_days(spark, data_dir)
     deletes = read_table(spark, data_dir, "booking_deletes")
     gone = deletes.filter(F.to_date("deleted_at").between(F.lit(first_day), F.lit(last_day)))
     kept = relational.delete_by_keys(days, gone, "booking_id")
@@ -340,7 +412,7 @@ def booking_day_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     them once on the job and the day range. The daily rows are computed once,
     and a job holding a large share of them meets only its few intervals.
     """
-    days = daily_utilization(spark, data_dir).select("booking_id", "day", "job_id")
+    days = booking_days(spark, data_dir).select("booking_id", "day", "job_id")
     roles = read_table(spark, data_dir, "engagement_roles")
     matched = partner_fallback_match(spark, data_dir).select(
         F.col("partner_code").alias("_pc"), F.col("staff_id").alias("partner_staff_id"))
@@ -365,6 +437,6 @@ def publish_booking_days(days: DataFrame, target: DataFrame, page_size: int = 30
 
 def booking_day_publish(spark: SparkSession, data_dir: str, page_size: int = 3000) -> DataFrame:
     """Daily utilisation rows as published to the serving database: keyed, numbered and paged."""
-    days = daily_utilization(spark, data_dir)
-    empty = days.limit(0)
-    return publish_booking_days(days, empty, page_size)
+    days = booking_days(spark, data_dir)
+    pages = publish_booking_days(days, days.limit(0), page_size)
+    return stored(pages, work_path(spark, "booking_day_publish"))

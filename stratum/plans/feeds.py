@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from stratum.functions import codec, dates, nested, text
 from stratum.operators import quality, relational
-from stratum.sources.tables import read_table
+from stratum.session import work_path
+from stratum.sources.tables import read_table, stored
 
 PAGE_SCHEMA = "struct<d:struct<results:array<string>,__count:string,__next:string>>"
 STAFF_FIELDS = {  # record key -> column
@@ -62,7 +63,7 @@ def with_results(pages: DataFrame) -> DataFrame:
 
 def pages_once(pages: DataFrame) -> DataFrame:
     """Drop pages fetched again with identical URL and content; the earliest load keeps it."""
-    w = Window.partitionBy("feed", "query_url", "response_data").orderBy("batch_time", "page_id")
+    w = Window.partitionBy("feed", "query_url", F.sha2("response_data", 256)).orderBy("batch_time", "page_id")
     return pages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -111,8 +112,11 @@ def pages_from_archive(archive: DataFrame, codec_name: str | None = None) -> Dat
 
 
 def archive_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetched page archived before any transform (refetched pages stay: another load)."""
-    return archive_pages(feed_pages(spark, data_dir))
+    """Every fetched page archived by load date before any transform (refetched pages stay: another load)."""
+    path = work_path(spark, "archive_feed_pages")
+    archive = archive_pages(feed_pages(spark, data_dir))
+    write_page_archive(archive, path)
+    return spark.read.parquet(path).select(*archive.columns)
 
 
 def write_page_archive(archive: DataFrame, path: str) -> None:
@@ -245,8 +249,13 @@ def staff_loadable(checked: DataFrame) -> DataFrame:
 
 
 def staff_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned staff table: records with over-long text are removed, blank ones stay."""
-    return staff_loadable(staff_checked(feed_pages(spark, data_dir, "staff")))
+    """The cleaned staff table: records with over-long text are removed, blank ones stay.
+
+    The load archives pages and records first and stores the exceptions beside the table.
+    """
+    path = work_path(spark, "staff_feed_ingest")
+    load_staff(spark, data_dir, f"{path}/staff", f"{path}/exceptions", f"{path}/pages", f"{path}/records")
+    return spark.read.parquet(f"{path}/staff")
 
 
 def staff_required_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,9 +275,10 @@ def staff_exceptions(checked: DataFrame) -> DataFrame:
 
 
 def staff_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exception records of the staff feed, one per record and rule type."""
-    ex = staff_exceptions(staff_checked(feed_pages(spark, data_dir, "staff")))
-    return ex.select("page_id", "position", "exception_type", "unique_code", "create_date", "api_name",
+    """Exception records of the staff feed, one per record and rule type, stored with the rows that load."""
+    path = work_path(spark, "staff_quarantine")
+    load_staff(spark, data_dir, f"{path}/staff", f"{path}/exceptions")
+    return spark.read.parquet(f"{path}/exceptions").select("page_id", "position", "exception_type", "unique_code", "create_date", "api_name",
                      "exception_field", "exception_data")
 
 
@@ -293,10 +303,11 @@ def load_staff(spark: SparkSession, data_dir: str, clean_path: str, exception_pa
 
 
 def replay_staff_load(spark: SparkSession, data_dir: str, load_day=None) -> DataFrame:
-    """The cleaned staff table of one past load, rebuilt from that day's archived pages only."""
+    """The cleaned staff table of one past load, rebuilt from that day's archived pages only and stored in full."""
     pages = feed_pages(spark, data_dir, "staff")
     day = F.lit(load_day) if load_day is not None else pages.select(F.max(F.to_date("batch_time"))).scalar()
-    return staff_loadable(staff_checked(pages.filter(F.to_date("batch_time") == day)))
+    rows = staff_loadable(staff_checked(pages.filter(F.to_date("batch_time") == day)))
+    return stored(rows, work_path(spark, "replay_staff_load"))
 
 
 def parse_staff_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +335,11 @@ def parse_certificate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def certification_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certification table, replaced in full."""
+    return stored(certifications(spark, data_dir), work_path(spark, "certification_ingest"))
+
+
+def certifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and certificate; a person without certificates keeps one empty row."""
     rows = certificate_rows(feed_pages(spark, data_dir)).withColumnRenamed("batch_time", "load_time")
     certs = nested.explode_children(rows, "_r.person.id", "_r.certificates", "c", keep=["load_time"],
@@ -392,6 +408,30 @@ def landing_schema(fields: DataFrame) -> DataFrame:
                          F.lit("string").alias("data_type"))
 
 
+def feed_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed landed in a table of its own with one text column per record key; returns the tables' contents.
+
+    A missing key and a JSON null land as ''; nested values as JSON text. ``values`` lists a record's
+    texts in the order of the key names. The keys of a feed are its schema, the only thing that
+    reaches the driver.
+    """
+    path = work_path(spark, "feed_landing_tables")
+    pages = feed_pages(spark, data_dir)
+    keys: dict[str | None, list[str]] = {}
+    for feed, field_name in record_fields(pages).select("feed", "field").distinct().collect():
+        keys.setdefault(feed, []).append(field_name)
+    contents = records(pages).select("feed", "page_id", "position", F.lit(None).cast("array<string>").alias("values")).limit(0)
+    for number, (feed, names) in enumerate(keys.items()):
+        values = F.from_json("record_json", "map<string,string>")
+        rows = records(pages.filter(F.col("feed").eqNullSafe(feed))).withColumn("_m", values)
+        columns = [F.coalesce(F.try_element_at("_m", F.lit(name)), F.lit("")).alias(name) for name in sorted(names)]
+        table = stored(rows.select(F.struct("page_id", "position").alias("_record"), *columns), f"{path}/{number}-{feed}")
+        contents = contents.unionByName(table.select(
+            F.lit(feed).alias("feed"), "_record.page_id", "_record.position",
+            F.array(*[F.col("`" + name.replace("`", "``") + "`") for name in sorted(names)]).alias("values")))
+    return contents
+
+
 def normalize_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snake-case column name of every record key per feed, flagging names that collide."""
     keys = record_fields(feed_pages(spark, data_dir)).select("feed", F.col("field").alias("source_key")).distinct()
@@ -403,8 +443,10 @@ def normalize_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared, fetched and refetched counts per feed and load day."""
-    pages = with_results(feed_pages(spark, data_dir))
-    first = F.min("batch_time").over(Window.partitionBy("feed", "query_url", "response_data"))
+    pages = with_results(feed_pages(spark, data_dir)).select(
+        "feed", "query_url", "batch_time", "object_count", F.size("results").alias("_records"),
+        F.sha2("response_data", 256).alias("_content"))
+    first = F.min("batch_time").over(Window.partitionBy("feed", "query_url", "_content"))
     pages = pages.withColumn("_refetch", first < F.col("batch_time"))
     return quality.load_audit(pages, ["feed", F.to_date("batch_time").alias("load_date")],
-                              F.col("object_count"), F.size("results"), F.col("_refetch"))
+                              F.col("object_count"), F.col("_records"), F.col("_refetch"))

@@ -19,21 +19,28 @@ def bag(df, cols=None):
     return Counter(tuple(r) for r in (df.select(*cols) if cols else df).collect())
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-def test_master_job_in_two_runs_equals_one_run_and_a_rerun_adds_nothing(spark, folder):
+@pytest.fixture(scope="module")
+def single_run(spark, folder):
+    """The state and the log of one run over all drops."""
+    state = work_path(spark, "master-whole")
+    return state, securities.run_master_job(spark, securities.drops(spark, folder), state)
+
+
+def test_master_job_in_two_runs_equals_one_run_and_a_rerun_adds_nothing(spark, folder, single_run):
     rows = securities.drops(spark, folder)
     times = sorted(r[0] for r in rows.select("drop_time").distinct().collect())
     early = rows.filter(F.col("drop_time") <= F.lit(times[len(times) // 2]).cast("timestamp_ntz"))
-    split, whole = work_path(spark, "master-split"), work_path(spark, "master-whole")
+    split, (whole, log) = work_path(spark, "master-split"), single_run
     # a version the first run logged as open may be closed by the second, so logs compare without end_dt
     cols = [c for c in LOG if c != "end_dt"] + ["drop_time"]
     first = bag(securities.run_master_job(spark, early, split), cols)
     second = bag(securities.run_master_job(spark, rows, split), cols)
-    once = bag(securities.run_master_job(spark, rows, whole), cols)
+    once = bag(log, cols)
     assert first + second == once
     assert securities.run_master_job(spark, rows, whole).count() == 0
     version = times[-1].strftime("%Y%m%d%H%M%S")
@@ -56,10 +63,9 @@ def test_a_late_drop_takes_its_place(spark, data_root):
         assert bag(a) == bag(b.select(*a.columns)), part
 
 
-def test_master_job_log_and_list_match_the_batch_jobs(spark, folder):
+def test_master_job_log_and_list_match_the_batch_jobs(spark, folder, single_run):
     rows = securities.drops(spark, folder)
-    state = work_path(spark, "master-vs-batch")
-    log = securities.run_master_job(spark, rows, state)
+    state, log = single_run
     assert bag(log, LOG) == bag(securities.security_change_log(spark, folder), LOG)
     version = rows.select(F.max("drop_time")).first()[0].strftime("%Y%m%d%H%M%S")
     conformed = spark.read.parquet(f"{state}/conformed/{version}")

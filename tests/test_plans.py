@@ -23,6 +23,9 @@ JOBS = [
     "staff_required_check", "staff_length_check", "staff_quarantine", "replay_staff_load", "parse_staff_dates",
     "parse_certificate_dates", "certification_ingest", "education_summary", "discover_feed_fields",
     "normalize_feed_columns", "feed_load_audit",
+    # what the jobs that return a stored table compute
+    "job_revenue_rows", "booking_days", "role_versions", "certifications", "vendor_records", "current_parts",
+    "budget_position", "procurement_load_audit", "job_hours_plan_actual", "cost_centre_members",
 ]
 CARTESIAN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin")
 PYTHON = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|MapInArrow")
