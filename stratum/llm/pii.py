@@ -40,9 +40,10 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"://([^\s/:@?#]{1,256}:[^\s/@?#]{1,256})@")
+# A login or secret may be of any length. Its characters exclude what starts the next one, so no two scans overlap.
+_LOGIN = re.compile(r"://([^\s/:@?#]++:[^\s/@?#]++)@")
 _ACCOUNT = re.compile(r"(?i:\s?(?:number|no|nr)\b\.?)?\s?[:=#]?\s?([A-Z0-9]+(?:[ -][A-Z0-9]+){0,8})(?![A-Za-z0-9])")
-_SECRET = re.compile(r"\s?[:=]\s?(['\"])([^\s'\"]{16,512})\1")
+_SECRET = re.compile(r"\s?[:=]\s?(['\"])([^\s'\"]{16,}+)\1")
 
 
 def check_digit_holds(number: str) -> bool:

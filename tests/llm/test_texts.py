@@ -92,6 +92,14 @@ def test_cued_spans_and_redaction(documents):
     assert [len(row.spans) for row in with_spans(docs).orderBy("doc_id").collect()] == [1, 0, 0, 0, 1250]
 
 
+def test_logins_and_secrets_of_any_length_are_found():
+    # Made-up credentials.
+    for size in (16, 256, 257, 512, 513, 100_000):
+        value = "a1" * size
+        text = f"token = '{value}' https://{value}:{value}@host/z"
+        assert redact(text, find_spans(text)) == "token = '[SECRET]' https://[LOGIN]@host/z"
+
+
 def slow_counts(text):
     words, seen, dup = re.findall(r"[^\x20\x09-\x0D]+", text or ""), set(), 0
     for line in (text or "").split("\n"):
