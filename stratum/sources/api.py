@@ -7,7 +7,8 @@ is serial because every page depends on the one before it):
   comes back empty. Consecutive pages are grouped into partitions.
 * ``link``: follow the next-page link of each seed URL until there is none.
   One partition per seed.
-* ``window``: one request per time slice. One partition per slice.
+* ``window``: one request per time slice, and one per further page where the
+  answer links to a next one. One partition per slice.
 * ``keyset``: within each time slice, resume after the last ``(time, id)``
   seen, keeping the caller's filters on every page. The pair (not the time
   alone) is the cursor, so equal time stamps neither repeat nor stall.
@@ -40,6 +41,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,9 @@ from stratum.functions.dates import ntz
 FORMAT = "stratum_api"
 READ_SCHEMA = ("feed string, request_key string, page_num int, query_url string, object_count int, "
                "record_count int, response_data string, attempts int")
+PAGE_BATCH = pa.schema([("feed", pa.string()), ("request_key", pa.string()), ("page_num", pa.int32()),
+                        ("query_url", pa.string()), ("object_count", pa.int32()), ("record_count", pa.int32()),
+                        ("response_data", pa.string()), ("attempts", pa.int32())])
 
 # Executors unpickle the reader from its code, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -195,17 +200,21 @@ class ApiReader(DataSourceReader):
             declared = n
         return (self.feed, key, page_num, url, declared, n, body, attempts), doc, recs or []
 
-    def read(self, partition: ApiPartition) -> Iterator[tuple]:
+    def read(self, partition: ApiPartition) -> Iterator[pa.RecordBatch]:
+        """One batch per page, so a task holds one page at a time however many its unit has."""
+        for row in self._pages(partition):
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, PAGE_BATCH)], schema=PAGE_BATCH)
+
+    def _pages(self, partition: ApiPartition) -> Iterator[tuple]:
         get = self._get()
         spec = partition.spec
         if partition.kind == "offset":
             yield from self._read_offset(get, spec)
         elif partition.kind == "link":
-            yield from self._read_link(get, spec["seed"])
+            yield from self._read_link(get, spec["seed"], spec["seed"])
         elif partition.kind == "window":
             url = self.options["url_template"].format(start=_q(spec["start"]), end=_q(spec["end"]))
-            body, n = self._fetch(get, url)
-            yield self._row(f"{spec['start']}/{spec['end']}", 0, url, body, n)[0]
+            yield from self._read_link(get, f"{spec['start']}/{spec['end']}", url)
         else:
             yield from self._read_keyset(get, spec)
 
@@ -215,14 +224,14 @@ class ApiReader(DataSourceReader):
             body, n = self._fetch(get, url)
             yield self._row(spec["url"], page, url, body, n)[0]
 
-    def _read_link(self, get, seed: str) -> Iterator[tuple]:
-        url, page, seen = seed, 0, set()
+    def _read_link(self, get, key: str, url: str | None) -> Iterator[tuple]:
+        page, seen = 0, set()
         while url:
             if url in seen:
                 raise ApiError(f"next-page links loop back to {url}")
             seen.add(url)
             body, n = self._fetch(get, url)
-            row, doc, _ = self._row(seed, page, url, body, n)
+            row, doc, _ = self._row(key, page, url, body, n)
             yield row
             url = dig(doc, self.next_path) or None
             page += 1

@@ -141,6 +141,16 @@ def test_window_paging_sends_one_request_per_slice(spark, tmp_path):
     assert sorted(r["record_count"] for r in df.collect()) == [1, 2]
 
 
+def test_window_paging_reads_every_page_of_a_slice(spark, tmp_path):
+    first, second = "https://api.test/w?from=2024-01-01&to=2024-01-31", "https://api.test/w?more"
+    record(str(tmp_path), first, page([{"id": 1}, {"id": 2}], second))
+    record(str(tmp_path), second, page([{"id": 3}]))
+    df = api.fetch_pages(spark, LOAD, mode="window", feed="w", transport=f"file:{tmp_path}",
+                         windows=[["2024-01-01", "2024-01-31"]], url_template="https://api.test/w?from={start}&to={end}")
+    got = sorted(df.select("request_key", "page_num", "record_count").collect())
+    assert [tuple(r) for r in got] == [("2024-01-01/2024-01-31", 0, 2), ("2024-01-01/2024-01-31", 1, 1)]
+
+
 def test_missing_slice_fails_the_job(spark, tmp_path):
     df = api.fetch_pages(spark, LOAD, mode="window", feed="w", transport=f"file:{tmp_path}",
                          windows=[["2024-01-01", "2024-01-02"]], url_template="https://api.test/w?f={start}&t={end}",
