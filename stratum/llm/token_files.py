@@ -6,10 +6,10 @@ neighbouring symbols are replaced by new symbols, again and again, until no pair
 enough to pay for its rule. Beside the rules stand their expansion lengths, so a reader finds
 the symbol that covers any position and expands only what it needs.
 
-Layout of a shard's `payload` (little-endian): magic `SIDS`, then unsigned 32-bit numbers
-of ids, rules, symbols, the first rule's symbol and the bytes a symbol takes (2 or 4), then
+Layout of a shard's `payload` (little-endian): magic `SID2`, then unsigned 32-bit numbers
+of ids, rules, symbols, the first rule's symbol and the bits a symbol has beyond 16, then
 the rules' left sides, right sides and expansion lengths as unsigned 32-bit integers, then
-the symbols.
+the low 16 bits of all symbols, then each further bit of all symbols, eight to a byte.
 """
 
 from __future__ import annotations
@@ -27,59 +27,81 @@ from stratum.llm.packing import blocks
 from stratum.llm.pieces import id_bytes, piece_encoder, with_end
 from stratum.llm.ragged import slices, spread
 
-MAGIC = b"SIDS"
+MAGIC = b"SID2"
 HEADER = struct.Struct("<4s5I")
 SHARD = "part int, shard int, n_ids long, doc_ids array<long>, lengths array<int>, payload binary"
 _BUCKETS = 18
+_PER_ROUND = 4096
+_FEW = 1024
+_LEAST = 16
 
 
-def compress(ids: np.ndarray, first_symbol: int, max_rules: int = 8192, rounds: int = 4) -> bytes:
+def _frequent_pairs(symbols: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that occur at least `_LEAST` times, most frequent first; their places, and the pair at each place.
+
+    One pair stands for each of the fullest hash buckets. With `exact`, all pairs are found, by sorting.
+    """
+    bucket = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKETS)
+    counts = np.bincount(bucket, minlength=1 << _BUCKETS)
+    often = counts >= _LEAST
+    if not exact and often.sum() > _PER_ROUND:
+        often &= counts >= np.partition(counts, -_PER_ROUND)[-_PER_ROUND]
+    found = often[bucket]
+    twins = np.flatnonzero(symbols[1:] == symbols[:-1])  # in a run of one symbol, every other pair counts
+    run = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, twins, 0))
+    found[twins[(twins - run) % 2 == 1]] = False
+    at = np.flatnonzero(found)
+    keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    if exact:
+        pairs, which = np.unique(keys, return_inverse=True)
+    else:
+        which = (np.cumsum(often, dtype=np.int32) - 1)[bucket[at]]
+        pairs = np.zeros(int(often.sum()), np.uint64)
+        pairs[which] = keys
+        same = pairs[which] == keys
+        at, which = at[same], which[same]
+    counts = np.bincount(which, minlength=len(pairs))
+    order = np.argsort(-counts, kind="stable")
+    order = order[counts[order] >= _LEAST]
+    rank = np.full(len(pairs), -1, np.int32)
+    rank[order] = np.arange(len(order))
+    which = rank[which]
+    return pairs[order], at[which >= 0], which[which >= 0]
+
+
+def compress(ids: np.ndarray, first_symbol: int) -> bytes:
     """Replace frequent pairs of `ids` (all below `first_symbol`) and return a shard's payload.
 
-    Each round counts all neighbouring pairs and turns the most frequent into symbols
-    at once. Where chosen pairs overlap, the more frequent one wins.
+    Each round turns many frequent pairs into symbols at once. Where they overlap, the more
+    frequent one wins; pairs left with too few places wait. The last round finds no frequent pair.
     """
     symbols = ids.astype(np.uint32)
     left, right = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-    for _ in range(rounds):
-        room = max_rules - len(left)
-        if room <= 0 or len(symbols) < 2:
-            break
-        bucket = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKETS)
-        counts = np.bincount(bucket, minlength=1 << _BUCKETS)
-        per_round = min(room, max_rules // rounds + 1)
-        frequent = np.argpartition(counts, -per_round)[-per_round:]
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
-        frequent = frequent[counts[frequent] >= 16]
-        if not len(frequent):
+    exact = False
+    while len(symbols) > 1:
+        pairs, at, which = _frequent_pairs(symbols, exact)
+        if not exact and len(pairs) < _FEW:
+            exact = True
+            continue
+        if not len(pairs):
             break
-        # One pair stands for each bucket; others that share it wait for a later round.
-        slot = np.full(1 << _BUCKETS, -1, np.int32)
-        slot[frequent] = np.arange(len(frequent))
-        slot = slot[bucket]
-        at = np.flatnonzero(slot >= 0)
-        slot, keys = slot[at], symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        pairs = np.zeros(len(frequent), np.uint64)
-        pairs[slot] = keys
-        same = pairs[slot] == keys
-        at, slot = at[same], slot[same]
-        worth = np.bincount(slot, minlength=len(frequent)) >= 8
-        rank = np.where(worth, np.cumsum(worth) - 1, worth.sum()).astype(np.int32)
-        pairs = pairs[worth]
         wanted = np.full(len(symbols) + 1, len(pairs), np.int32)  # by position of the pair, with a border on both sides
-        wanted[at + 1] = rank[slot]
-        here = wanted[1:-1]
-        taken = np.flatnonzero((here < len(pairs)) & (here < wanted[:-2]) & (here <= wanted[2:]))
-        symbols[taken] = first_symbol + len(left) + here[taken]
-        left = np.append(left, (pairs >> np.uint64(32)).astype(np.uint32))
-        right = np.append(right, pairs.astype(np.uint32))
+        wanted[at + 1] = which
+        taken = at[(which < wanted[at]) & (which < wanted[at + 2])]
+        which = wanted[taken + 1]
+        used = np.bincount(which, minlength=len(pairs)) >= _LEAST  # always true of the most frequent pair
+        taken, which = taken[used[which]], which[used[which]]
+        symbols[taken] = first_symbol + len(left) + (np.cumsum(used) - 1)[which]
+        left = np.append(left, (pairs[used] >> np.uint64(32)).astype(np.uint32))
+        right = np.append(right, pairs[used].astype(np.uint32))
         kept = np.ones(len(symbols), bool)
         kept[taken + 1] = False
         symbols = symbols[kept]
-    width = 2 if first_symbol + len(left) <= 1 << 16 else 4
     spans = expansion_lengths(left, right, first_symbol)
-    head = HEADER.pack(MAGIC, len(ids), len(left), len(symbols), first_symbol, width)
-    return b"".join([head, *(x.astype("<u4").tobytes() for x in (left, right, spans)), symbols.astype(f"<u{width}").tobytes()])
+    high_bits = max(0, int(first_symbol + len(left) - 1).bit_length() - 16)
+    head = HEADER.pack(MAGIC, len(ids), len(left), len(symbols), first_symbol, high_bits)
+    planes = [np.packbits((symbols >> np.uint32(16 + bit) & 1).astype(bool)).tobytes() for bit in range(high_bits)]
+    return b"".join([head, *(x.astype("<u4").tobytes() for x in (left, right, spans)), symbols.astype("<u2").tobytes(), *planes])
 
 
 def expansion_lengths(left: np.ndarray, right: np.ndarray, first_symbol: int) -> np.ndarray:
@@ -94,12 +116,16 @@ class Shard:
     """A shard's payload, opened for reading."""
 
     def __init__(self, payload: bytes):
-        magic, self.n_ids, rules, n_symbols, self.first_symbol, width = HEADER.unpack_from(payload)
+        magic, self.n_ids, rules, n_symbols, self.first_symbol, high_bits = HEADER.unpack_from(payload)
         if magic != MAGIC:
             raise ValueError("not a token-id shard")
         table = np.frombuffer(payload, "<u4", 3 * rules, HEADER.size).reshape(3, rules)
         self.left, self.right, self.spans = table
-        self.symbols = np.frombuffer(payload, f"<u{width}", n_symbols, HEADER.size + 12 * rules).astype(np.uint32)
+        at = HEADER.size + 12 * rules
+        self.symbols = np.frombuffer(payload, "<u2", n_symbols, at).astype(np.uint32)
+        planes = np.frombuffer(payload, np.uint8, offset=at + 2 * n_symbols).reshape(high_bits, -(-n_symbols // 8))
+        for bit, plane in enumerate(planes, 16):
+            self.symbols |= np.unpackbits(plane, count=n_symbols).astype(np.uint32) << np.uint32(bit)
         held = np.ones(self.first_symbol + rules, np.int64)
         held[self.first_symbol :] = self.spans
         self.stops = np.cumsum(held[self.symbols])

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,18 @@ def test_grammar_shrinks_repeated_text():
     assert len(compress(ids, 50_257)) < len(ids) / 4
 
 
+def test_grammar_goes_on_until_no_pair_is_frequent():
+    dice = np.random.default_rng(0)
+    copies = np.tile(dice.integers(0, 50_000, 5000, np.uint32), 100)
+    many_pairs = dice.permutation(np.repeat(dice.integers(0, 50_000, (20_000, 2), np.uint32), 20, axis=0)).ravel()
+    for ids, most in ((copies, len(copies) / 5), (many_pairs, 2.6 * len(many_pairs)), (np.ones(50_000, np.uint32), 300)):
+        payload = compress(ids, 50_257)
+        shard = Shard(payload)
+        pairs = Counter(zip(shard.symbols[:-1].tolist(), shard.symbols[1:].tolist()))
+        assert len(payload) < most and (shard.read() == ids).all()
+        assert all(count < 16 for (a, b), count in pairs.items() if a != b)
+
+
 def test_token_files_return_every_document_in_order(spark, documents, byte_tokenizer, tokenizers, tmp_path):
     rows = [(number, text) for number, text in enumerate(ODD + noise(50, "ab c\n"))] + [(3, "again"), (3, "again"), (None, "no id")]
     write_token_files(documents(rows).repartition(5), str(tmp_path / "ids"), f"{tokenizers}/byte_bpe_50k.json", end_id=2, shard_bytes=200)
