@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stratum.llm import language, quality, toxicity
 from stratum.llm.decontamination import with_leaks
 from stratum.llm.packing import pack_documents
+from stratum.llm.periodic_runs import with_runs
 from stratum.llm.pii import span_text, with_spans
+from stratum.llm.repeated_passages import drop_repeated_passages
 from stratum.llm.simhash import near_duplicates
 from stratum.llm.token_counts import count_tokens
 from stratum.llm.token_files import read_token_files, write_token_files
@@ -115,3 +117,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending"
     )
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that stand anywhere else too."""
+    left = drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the text without them."""
+    found = with_runs(docs.select("doc_id", "text"), keep_text=False)
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run.length).alias("order"), run.start, run.period)))
+    line = lambda run: F.concat(F.concat_ws(",", *(run[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n"))
+    found = found.select("doc_id", "runs", "collapsed", longest.alias("longest"), F.array_join(F.transform("runs", line), "").alias("listed"))
+    length, period = -F.col("longest.order"), F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -88,7 +88,30 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def sequence_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of `length` neighbouring values, equal for equal runs."""
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(max(1 << 22, 1 << len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * down[: len(values) - length + 1])
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of all members of ragged spans, span after span."""
     stops = np.cumsum(lengths)
     return np.repeat(starts - (stops - lengths), lengths) + np.arange(int(stops[-1]) if len(stops) else 0)
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """The kept words of each row, joined by one space."""
+    taken = np.concatenate([[0], np.cumsum(kept)])[first]
+    sizes = (ends - starts)[kept] + 1
+    text = np.append(data, np.uint8(0x20))[spread(starts[kept], sizes)]
+    stops = np.concatenate([[0], np.cumsum(sizes)])
+    text[stops[1:] - 1] = 0x20
+    filled = np.diff(taken) > 0
+    text = np.delete(text, stops[taken[1:][filled]] - 1)  # no space after a row's last word
+    offsets = stops[taken] - np.concatenate([[0], np.cumsum(filled)])
+    return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)).cast(pa.string())
