@@ -151,8 +151,8 @@ def drop_repeated_passages(docs: DataFrame, passage_words: int = 35, shard_bytes
             shard = Shard(rows["text"].combine_chunks(), passage_words)
             return _in_buckets(rows["text_shard"][0].as_py(), hashes_of(shard, _numbers(elsewhere["hashes"])), bits)
 
-        plain = texts.select("text", "text_shard").groupBy("text_shard")
-        return in_several_shards(plain.cogroup(known.groupBy("text_shard")).applyInArrow(send, _HASHES))
+        # The same columns each time, so Spark shuffles the texts once for all steps.
+        return in_several_shards(texts.groupBy("text_shard").cogroup(known.groupBy("text_shard")).applyInArrow(send, _HASHES))
 
     def clean(rows: pa.Table, elsewhere: pa.Table) -> pa.Table:
         left, before, removed = Shard(rows["text"].combine_chunks(), passage_words).without(_numbers(elsewhere["hashes"]))
