@@ -27,6 +27,8 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[0x41:0x5B] += 32
 _PLAIN[IS_SPACE] = 0x20
 _BITS = 22
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B)]] = True  # texts are compared in lower case
 
 
 def normalize(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +56,8 @@ def _bucket(codes: np.ndarray) -> np.ndarray:
 class Benchmark:
     """Items as compared, with an index of their q-grams."""
 
-    ids: np.ndarray
+    ids: list[int | None]
+    short: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
     edits: np.ndarray
@@ -67,14 +70,14 @@ class Benchmark:
     buckets: np.ndarray
 
 
-def index_items(ids: np.ndarray, texts: pa.Array, edit_share: float, min_bytes: int) -> Benchmark:
-    """Index the items of at least `min_bytes` compared bytes; up to `edit_share` of them may be edited."""
+def index_items(ids: list[int | None], texts: pa.Array, edit_share: float, min_bytes: int) -> Benchmark:
+    """Index the items of at least Q compared bytes; up to `edit_share` of them may be edited, none below `min_bytes`."""
     data, offsets, _ = normalize(*flat(texts))
     sizes = np.diff(offsets)
-    long = np.flatnonzero(sizes >= max(min_bytes, Q))
+    long = np.flatnonzero(sizes >= Q)
     data, sizes = data[spread(offsets[long], sizes[long])], sizes[long]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    edits = np.minimum((sizes * edit_share).astype(np.int64), (sizes - Q) // Q)
+    edits = np.where(sizes < min_bytes, 0, np.minimum((sizes * edit_share).astype(np.int64), (sizes - Q) // Q))
     codes = grams(data)
     item = np.repeat(np.arange(len(sizes)), sizes)[: len(codes)]
     place = np.arange(len(codes)) - offsets[item]
@@ -85,7 +88,7 @@ def index_items(ids: np.ndarray, texts: pa.Array, edit_share: float, min_bytes:
     buckets = np.zeros(1 << _BITS, bool)
     buckets[_bucket(distinct)] = True
     band = 1 << int(edits.max(initial=0)).bit_length()
-    return Benchmark(ids[long], data, offsets, edits, sizes - Q + 1 - Q * edits, band, distinct, np.append(first, len(codes)), item[order], place[order], buckets)
+    return Benchmark([ids[row] for row in long.tolist()], sizes < min_bytes, data, offsets, edits, sizes - Q + 1 - Q * edits, band, distinct, np.append(first, len(codes)), item[order], place[order], buckets)
 
 
 def candidates(codes: np.ndarray, benchmark: Benchmark) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +103,12 @@ def candidates(codes: np.ndarray, benchmark: Benchmark) -> tuple[np.ndarray, np.
     diagonal = np.repeat(at, counts) - benchmark.places[entries] + (len(benchmark.data) + 2 * benchmark.band)  # never negative
     strips = (len(codes) + len(benchmark.data)) // benchmark.band + 4
     strip, hits = np.unique(item * strips + diagonal // benchmark.band, return_counts=True)
-    following = np.zeros(len(strip), np.int64)  # a band is a strip of diagonals and the next one
+    # A band is a strip of diagonals and the next one. An alignment may begin or end one strip before its only hits.
+    before = np.setdiff1d(strip - 1, strip, assume_unique=True)
+    strip = np.concatenate([strip, before])
+    order = np.argsort(strip)
+    strip, hits = strip[order], np.append(hits, np.zeros(len(before), hits.dtype))[order]
+    following = np.zeros(len(strip), np.int64)
     next_to = np.flatnonzero(strip[1:] == strip[:-1] + 1)
     following[next_to] = hits[next_to + 1]
     item = strip // strips
@@ -135,6 +143,11 @@ LEAKS = T.ArrayType(T.StructType([
 ]))
 
 
+def _within_word(data: np.ndarray, place: int, low: int, high: int) -> bool:
+    """Whether a cut at `place` of the row from `low` to `high` would part two ASCII letters or digits."""
+    return low < place < high and bool(_IN_WORD[data[place - 1]] and _IN_WORD[data[place]])
+
+
 def find_leaks(texts: pa.Array, benchmark: Benchmark) -> list[tuple[int, int, int, int, int]]:
     """Row, item id, start, end and edits of every item found in the texts, in bytes of the row."""
     raw, raw_offsets = flat(texts)
@@ -160,21 +173,31 @@ def find_leaks(texts: pa.Array, benchmark: Benchmark) -> list[tuple[int, int, in
         for number in np.flatnonzero(edits <= benchmark.edits[item[part]]).tolist():
             one, which = int(row[part][number]), int(item[part][number])
             begin, stop = max(int(start[number]), int(offsets[one])), min(int(end[number]), int(offsets[one + 1]))
-            key = one, which, stop // int(np.diff(benchmark.offsets)[which])
             leak = int(edits[number]), int(origin[begin] - raw_offsets[one]), int(origin[stop - 1] + 1 - raw_offsets[one])
-            found[key] = min(found.get(key, leak), leak)
-    return sorted({(one, int(benchmark.ids[which]), start, end, edits) for (one, which, _), (edits, start, end) in found.items()})
+            if benchmark.short[which] and any(_within_word(data, cut, int(offsets[one]), int(offsets[one + 1])) for cut in (begin, stop)):
+                continue
+            found.setdefault((one, which), set()).add(leak)
+    leaks = []
+    for (one, which), places in found.items():
+        taken: list[tuple[int, int]] = []
+        for edits, start, end in sorted(places):  # neighbouring bands may find one place twice; the fewest edits count
+            if all(end <= a or b <= start for a, b in taken):
+                taken.append((start, end))
+                leaks.append((one, benchmark.ids[which], start, end, edits))
+    return sorted(leaks, key=lambda leak: (leak[0], leak[1] is None, leak[1] or 0, leak[2:]))
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, edit_share: float = 0.1, min_bytes: int = 50, block_bytes: int = 4 << 20, keep_text: bool = True) -> DataFrame:
     """Add `leaks`: the benchmark items that stand in each whole text, within the edit budget.
 
-    `items` has `item_id` and `text`; NULL texts, NULL ids and texts of under `min_bytes` are too
-    common to mean anything and are ignored, repeated items count once. Starts and ends are bytes
-    of the UTF-8 text. The array is empty where nothing is found or the text is NULL. The
-    items are read in blocks of about `block_bytes`, each searched for in one pass.
+    `items` has `item_id` and `text`. Texts of under `min_bytes` bytes must stand there unedited and
+    as whole words; NULL texts and those of under 8 bytes mean nothing and are ignored. Repeated
+    items count once, and items without an id are reported with a NULL one. Starts and ends are
+    bytes of the UTF-8 text. The array is empty where nothing is found or the text is NULL or
+    empty. A column `leaks` is replaced; rows and other columns stay. The items are read in
+    blocks of about `block_bytes`, each searched for in one pass.
     """
-    items = items.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    items = items.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)
     kept = [name for name in docs.columns if name != "leaks"]
@@ -182,7 +205,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, edit_share: float = 0.1, min_b
     found = docs.select(*kept).withColumn("leaks", F.array().cast(LEAKS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
-        benchmark = index_items(rows["item_id"].to_numpy(), rows["text"].combine_chunks(), edit_share, min_bytes)
+        benchmark = index_items(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), edit_share, min_bytes)
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

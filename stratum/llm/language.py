@@ -8,7 +8,6 @@ texts count. The network is trained in numpy on windows of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -148,7 +146,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, keep_text: bo
             ascii_letters = np.concatenate([[0], np.cumsum(_ASCII_LETTER[data])])[offsets]
             known = np.diff(ascii_letters) > 0
             for row in np.flatnonzero(~known & (np.diff(offsets) > 0)):
-                known[row] = bool(_LETTER.search(part.column("text")[row].as_py()))
+                known[row] = any(map(str.isalpha, part.column("text")[row].as_py()))
             sums = np.zeros((part.num_rows, len(names)))
             if network:
                 windows, row = windows_of(data, offsets)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from itertools import chain
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ _MARK = _VISIBLE & ~_LETTER & ~_table(*b"'0123456789")
 _LEAD = _table(*range(0xC3, 0xE0))
 #: Second bytes after C3 that are signs, not letters.
 _SIGN = _table(0x97, 0xB7)
+#: Pieces that the tokenizer never splits before it merges.
+_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray, whole: tuple[bytes, ...] = ()) -> np.ndarray:
@@ -81,22 +82,40 @@ class PieceEncoder:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(self.max_pieces + 1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and store their ids."""
-        encoded = [
-            piece.ids
-            for at in range(0, len(pieces), 4096)
-            for piece in self.tokenizer.encode_batch_fast(pieces[at : at + 4096], add_special_tokens=False)
-        ]
+    def _encode_words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As `_encode`, for pieces that match `_WORD`: each is merged as a whole, so the model needs no splitting."""
+        encoded = [[token.id for token in self.tokenizer.model.tokenize(piece)] for piece in self._byte_letters(pieces)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first, total = len(self.known), int(counts.sum())
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum())), counts
+
+    @staticmethod
+    def _byte_letters(pieces: list[str]) -> list[str]:
+        """Pieces as the model reads them, a letter for each byte."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        return [text for text, _ in ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(pieces))][0].split("\u010a")
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces, and each piece's number of ids."""
+        encoded = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum())), counts
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces and store their ids; the order of `pieces` changes."""
+        pieces.sort(key=lambda piece: _WORD.fullmatch(piece) is None)
+        words = sum(_WORD.fullmatch(piece) is not None for piece in pieces)
+        parts = [self._encode_words(pieces[:words])] if words else []
+        parts += [self._encode(pieces[at : at + 4096]) for at in range(words, len(pieces), 4096)]
+        ids, counts = (np.concatenate(part) for part in zip(*parts))
+        first, total = len(self.known), len(ids)
         if first + len(pieces) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros(first + len(pieces), np.int64)])
         begin = int(self.starts[first])
         self.starts[first + 1 : first + 1 + len(pieces)] = begin + np.cumsum(counts)
         if begin + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), total), np.uint32)])
-        self.ids[begin : begin + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
+        self.ids[begin : begin + total] = ids
         self.known.update(zip(pieces, range(first, first + len(pieces))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A login or secret may be of any length. Its characters exclude what starts the next one, so no two scans overlap.
 _LOGIN = re.compile(r"://([^\s/:@?#]++:[^\s/@?#]++)@")
 _ACCOUNT = re.compile(r"(?i:\s?(?:number|no|nr)\b\.?)?\s?[:=#]?\s?([A-Z0-9]+(?:[ -][A-Z0-9]+){0,8})(?![A-Za-z0-9])")
-_SECRET = re.compile(r"\s?[:=]\s?(['\"])([^\s'\"]{16,}+)\1")
+_SECRET = re.compile(r"['\"]?\s?[:=]\s?(['\"])([^\s'\"]{16,}+)\1")
 
 
 def check_digit_holds(number: str) -> bool:
@@ -55,8 +55,14 @@ def check_digit_holds(number: str) -> bool:
     return total % 10 == 0
 
 
-def _iban_holds(value: str) -> bool:
-    return 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the longest valid IBAN from `start` ends, at `end` or the end of an earlier group of characters."""
+    while end > start:
+        value = text[start:end].replace(" ", "").replace("-", "")
+        if 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(" ", start, end), text.rfind("-", start, end))
+    return None
 
 
 @lru_cache(maxsize=1)
@@ -125,11 +131,16 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif kind == "account":
             whole_word = (at == 0 or text[at - 1] not in _NAME) and text[end + 1 : end + 2] not in {*_NAME}
             if whole_word and end >= after["account"] and (match := _ACCOUNT.match(text, end + 1)):
-                value = match[1].replace(" ", "").replace("-", "")
-                numeric = sum(char in digits for char in value)
-                if _iban_holds(value) if text[at : end + 1].lower() == "iban" else 6 <= len(value) <= 20 and 2 * numeric > len(value):
-                    found["account"].append(("account", *match.span(1)))
-                    after["account"] = match.end(1)
+                begin, stop = match.span(1)
+                if text[at : end + 1].lower() == "iban":
+                    stop = _iban_end(text, begin, stop)
+                else:
+                    value = match[1].replace(" ", "").replace("-", "")
+                    numeric = sum(char in digits for char in value)
+                    stop = stop if 6 <= len(value) <= 20 and 2 * numeric > len(value) else None
+                if stop:
+                    found["account"].append(("account", begin, stop))
+                    after["account"] = stop
         elif (match := _SECRET.match(text, end + 1)) and end >= after["secret"]:
             found["secret"].append(("secret", *match.span(2)))
             after["secret"] = match.end()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.packing import blocks
 from stratum.llm.pieces import id_bytes, piece_encoder, with_end
-from stratum.llm.ragged import slices, spread
+from stratum.llm.ragged import mix, slices, spread
 
 MAGIC = b"SID2"
 HEADER = struct.Struct("<4s5I")
@@ -37,9 +37,9 @@ _LEAST = 16
 
 
 def _frequent_pairs(symbols: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs that occur at least `_LEAST` times, most frequent first; their places, and the pair at each place.
+    """Pairs that occur at least `_LEAST` times, from frequent to rare by powers of two; their places, and the pair at each place.
 
-    One pair stands for each of the fullest hash buckets. With `exact`, all pairs are found, by sorting.
+    One pair stands for each of the fullest hash buckets. With `exact`, all pairs are found.
     """
     bucket = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKETS)
     counts = np.bincount(bucket, minlength=1 << _BUCKETS)
@@ -53,7 +53,8 @@ def _frequent_pairs(symbols: np.ndarray, exact: bool) -> tuple[np.ndarray, np.nd
     at = np.flatnonzero(found)
     keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
     if exact:
-        pairs, which = np.unique(keys, return_inverse=True)
+        distinct = pa.array(keys).dictionary_encode()
+        pairs, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
     else:
         which = (np.cumsum(often, dtype=np.int32) - 1)[bucket[at]]
         pairs = np.zeros(int(often.sum()), np.uint64)
@@ -61,7 +62,8 @@ def _frequent_pairs(symbols: np.ndarray, exact: bool) -> tuple[np.ndarray, np.nd
         same = pairs[which] == keys
         at, which = at[same], which[same]
     counts = np.bincount(which, minlength=len(pairs))
-    order = np.argsort(-counts, kind="stable")
+    # Pairs of similar frequency stand in hash order, so that few neighbours in a text wait for each other.
+    order = np.lexsort((mix(pairs), -np.frexp(counts)[1]))
     order = order[counts[order] >= _LEAST]
     rank = np.full(len(pairs), -1, np.int32)
     rank[order] = np.arange(len(order))
@@ -72,8 +74,8 @@ def _frequent_pairs(symbols: np.ndarray, exact: bool) -> tuple[np.ndarray, np.nd
 def compress(ids: np.ndarray, first_symbol: int) -> bytes:
     """Replace frequent pairs of `ids` (all below `first_symbol`) and return a shard's payload.
 
-    Each round turns many frequent pairs into symbols at once. Where they overlap, the more
-    frequent one wins; pairs left with too few places wait. The last round finds no frequent pair.
+    Each round turns many frequent pairs into symbols at once. Where they overlap, the
+    earlier one in the list wins; pairs left with too few places wait. The last round finds no frequent pair.
     """
     symbols = ids.astype(np.uint32)
     left, right = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
@@ -89,7 +91,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> bytes:
         wanted[at + 1] = which
         taken = at[(which < wanted[at]) & (which < wanted[at + 2])]
         which = wanted[taken + 1]
-        used = np.bincount(which, minlength=len(pairs)) >= _LEAST  # always true of the most frequent pair
+        used = np.bincount(which, minlength=len(pairs)) >= _LEAST  # always true of the first pair
         taken, which = taken[used[which]], which[used[which]]
         symbols[taken] = first_symbol + len(left) + (np.cumsum(used) - 1)[which]
         left = np.append(left, (pairs[used] >> np.uint64(32)).astype(np.uint32))

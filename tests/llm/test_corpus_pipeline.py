@@ -20,7 +20,14 @@ def test_stages_keep_columns_and_never_add_rows(spark, data_root, tables):
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
-QUERIES = ["near_duplicate_groups", "token_file_digest", "token_counts", "personal_data", "document_languages", "document_quality", "document_toxicity"]
+def test_stages_keep_input_columns_named_like_their_own(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").selectExpr("*", "doc_id toxicity", "doc_id leaks", "doc_id offending")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, f"{data_root}/sf0.001").checkpoint()
+    assert docs.where("doc_id = toxicity and doc_id = leaks and doc_id = offending").count() == docs.count() > 0
+
+
+QUERIES = ["near_duplicate_groups", "token_file_digest", "token_counts", "personal_data", "document_languages", "document_quality", "document_toxicity", "unrepeated_texts"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

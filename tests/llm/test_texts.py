@@ -41,6 +41,40 @@ def test_edited_items_are_found_and_other_texts_are_not():
     assert {(row, item) for row, item, *_ in find_leaks(pa.array(texts), benchmark)} == expected
 
 
+def slow_edits(item, text):
+    """The fewest edits that turn `item` into any part of `text`."""
+    row = [0] * (len(text) + 1)
+    for letter in item:
+        last, row = row, [row[0] + 1]
+        for place, other in enumerate(text):
+            row.append(min(last[place] + (letter != other), last[place + 1] + 1, row[place] + 1))
+    return min(row)
+
+
+def test_no_edited_copy_is_missed_at_any_offset():
+    dice = random.Random(7)
+    for size in (60, 200):
+        items = ["".join(dice.choices("abcdefgh ij", k=size)).strip().replace("  ", "xy") for _ in range(8)]
+        benchmark = index_items(list(range(8)), pa.array(items), 0.1, 50)
+        texts = []
+        for offset in range(64):
+            for item in items:
+                at = dice.choice([7, len(item) - 7, dice.randrange(len(item))])  # near both ends, and anywhere
+                changed = item[:at] + dice.choice(["", "z", "zz", item[at]]) + item[at + dice.choice([1, 1, 2, 4]) :]
+                texts.append("q" * offset + changed + "." * 9)
+        found = {(row, item) for row, item, *_ in find_leaks(pa.array(texts), benchmark)}
+        for row, text in enumerate(texts):
+            edits = slow_edits(items[row % 8], text)
+            assert ((row, row % 8) in found) == (edits <= int(benchmark.edits[row % 8])), (text, edits)
+
+
+def test_short_items_stand_as_whole_words():
+    items = ["who wrote it?", "天地玄黄宇宙洪荒", "tiny"]
+    texts = ["so Who  wrote it? he", "who wrote it", "xwho wrote it?", "who wrote it?x", "说天地玄黄宇宙洪荒了", "tiny"]
+    found = find_leaks(pa.array(texts), index_items([4, None, 5], pa.array(items), 0.1, 50))
+    assert [(row, item, edits) for row, item, _, _, edits in found] == [(0, 4, 0), (3, 4, 0), (4, None, 0)]
+
+
 def test_leak_places_and_odd_rows(spark, documents):
     dice = random.Random(1)
     item = passage(dice)
@@ -49,7 +83,8 @@ def test_leak_places_and_odd_rows(spark, documents):
     for block_bytes in (1 << 20, 100):
         found = {(row.doc_id, *leak) for row in with_leaks(documents(rows), items, block_bytes=block_bytes).collect() for leak in row.leaks}
         size = len(item)
-        assert found == {(1, 7, 3, 3 + size, 0), (5, 7, 0, size, 0), (6, 7, 50_000, 50_000 + size + item.count(" "), 0)}
+        places = {(1, 3, 3 + size, 0), (5, 0, size, 0), (6, 50_000, 50_000 + size + item.count(" "), 0)}
+        assert found == {(doc_id, item_id, *place) for doc_id, *place in places for item_id in (7, None)}
     assert with_leaks(documents(rows), items.limit(0)).where("size(leaks) > 0").count() == 0
 
 
@@ -87,6 +122,8 @@ def test_cued_spans_and_redaction(documents):
     # Made-up credentials and numbers.
     text = 'see https://bob:pw12@host/z IBAN: DE89 3704 0044 0532 0130 00, account no. 12345678 api_key = "abcdefabcdef1234567890" her passport is fine'
     assert redact(text, find_spans(text)) == 'see https://[LOGIN]@host/z IBAN: [ACCOUNT], account no. [ACCOUNT] api_key = "[SECRET]" her passport is fine'
+    text = 'IBAN: DE89 3704 0044 0532 0130 00 BIC: COBADEFFXXX {"api_key": "abcdefabcdef1234567890"}'
+    assert redact(text, find_spans(text)) == 'IBAN: [ACCOUNT] BIC: COBADEFFXXX {"api_key": "[SECRET]"}'
     docs = documents([(1, "mail a@b.co now"), (2, None), (3, ""), (3, ""), (4, "0." * 5000)])
     assert sorted(((r.doc_id, r.text) for r in redact_documents(docs).collect()), key=str)[:4] == [(1, "mail [EMAIL] now"), (2, None), (3, ""), (3, "")]
     assert [len(row.spans) for row in with_spans(docs).orderBy("doc_id").collect()] == [1, 0, 0, 0, 1250]
@@ -158,7 +195,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(i, make(lang), lang) for i in range(400) for lang in ("xx", "yy")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     network = language.train(docs.where("doc_id < 300"), sample_docs=300)
-    odd = spark.createDataFrame([(1, None, "xx"), (2, "", None), (3, "12 !?", "xx")], docs.schema)
+    odd = spark.createDataFrame([(1, None, "xx"), (2, "", None), (3, "½ 12 !?²", "xx")], docs.schema)
     found = language.predict_language(docs.where("doc_id >= 300"), network).collect()
     assert np.mean([row.lang == row.lang_pred for row in found]) > 0.97 and all(0 <= row.lang_score <= 1 for row in found)
     assert [tuple(row[3:]) for row in language.predict_language(odd, network).collect()] == [("und", 0.0)] * 3

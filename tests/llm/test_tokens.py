@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stratum.llm import token_files
 from stratum.llm.packing import pack_documents, pack_lengths, step_groups
 from stratum.llm.pieces import PieceEncoder
 from stratum.llm.token_counts import count_texts, count_tokens, merge_table
@@ -84,6 +85,14 @@ def test_grammar_goes_on_until_no_pair_is_frequent():
         assert all(count < 16 for (a, b), count in pairs.items() if a != b)
 
 
+def test_growing_texts_take_few_rounds(monkeypatch):
+    rounds = []
+    find = token_files._frequent_pairs
+    monkeypatch.setattr(token_files, "_frequent_pairs", lambda *given: rounds.append(1) or find(*given))
+    ids = np.concatenate([np.arange(size, dtype=np.uint32) for size in range(1, 600)])  # each text adds one id to the last
+    assert (Shard(compress(ids, 50_257)).read() == ids).all() and len(rounds) < 50
+
+
 def test_token_files_return_every_document_in_order(spark, documents, byte_tokenizer, tokenizers, tmp_path):
     rows = [(number, text) for number, text in enumerate(ODD + noise(50, "ab c\n"))] + [(3, "again"), (3, "again"), (None, "no id")]
     write_token_files(documents(rows).repartition(5), str(tmp_path / "ids"), f"{tokenizers}/byte_bpe_50k.json", end_id=2, shard_bytes=200)
