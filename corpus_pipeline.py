@@ -7,7 +7,7 @@ shared work folder and reads it again, so a lost executor repeats one stage at m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.decontamination import with_leaks
@@ -20,10 +20,17 @@ from stratum.session import work_path
 from stratum.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """The documents with columns `names` renamed, for a step that sets columns so named, and how to select them as they were."""
+    renamed = {name: f"{name} of the documents" for name in names if name in docs.columns}
+    return docs.withColumnsRenamed(renamed), [F.col(f"`{renamed.get(name, name)}`").alias(name) for name in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the documents that a model of the labelled ones finds toxic."""
     model = train(docs.select("doc_id", "text"), read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    own, given = _set_aside(docs, "toxicity", "offending")
+    return score_toxicity(own, model).where("toxicity < 0.5").select(given)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the documents that contain a benchmark item, edited or not."""
-    return with_leaks(docs, read_table(spark, data_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    own, given = _set_aside(docs, "leaks")
+    return with_leaks(own, read_table(spark, data_dir, "benchmark")).where(F.size("leaks") == 0).select(given)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
