@@ -12,8 +12,6 @@ Each public job takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,14 +20,13 @@ from stratum.functions.dates import ntz
 from stratum.operators import allocation, identity, quality, relational
 from stratum.session import work_path
 from stratum.sources.tables import read_table, stored
-from stratum.streaming.state import CommitLog
 
 CURRENT_ORDER = ["updated", "loaded", "staff_id", "worker_id", "status"]
 COMPARED_FIELDS = ["employee_id", "worker_id", "staff_id", "job_id", "job_code", "client_code", "office_code",
                    "start_ts", "end_ts", "loading", "status"]
 SERVING_NOT_NULL = ["booking_id", "staff_id", "job_id", "start_ts", "end_ts", "loading", "status"]
+DAY_COLUMNS = ["booking_id", "day", "resolved_staff_id", "country_code", "job_id", "client_code", "work_hours", "loading", "holiday_flag"]
 STORED_BEFORE = dt.datetime(2025, 1, 1)
-MONTH_STARTS = tuple(dt.date(2025, month, 1) for month in range(1, 13))
 
 
 def norm_status(c: str = "status"):
@@ -260,58 +257,14 @@ def utilization_days(resolved: DataFrame, calendar: DataFrame, status: str = "co
 
 def booking_days(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """Daily working hours of confirmed current bookings, net of the person's holidays."""
-    days = utilization_days(resolved_bookings(spark, data_dir, feed), read_table(spark, data_dir, "work_calendar"))
-    return days.select("booking_id", "day", "resolved_staff_id", "country_code", "job_id", "client_code",
-                       "work_hours", "loading", "holiday_flag")
+    return utilization_days(resolved_bookings(spark, data_dir, feed), read_table(spark, data_dir, "work_calendar")).select(*DAY_COLUMNS)
 
 
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of daily working hours, with a report of late arrivals stored beside it."""
     path = work_path(spark, "daily_utilization")
     stored(booking_late_arrivals(spark, data_dir), f"{path}/late_arrivals")
-    return refresh_booking_days(spark, booking_days(spark, data_dir), f"{path}/days", "first")
-
-
-def refresh_booking_days(spark: SparkSession, days: DataFrame, state: str, run: str) -> DataFrame:
-    """Make the serving table below ``state`` hold exactly ``days``, keyed by booking and day, and return it.
-
-    Changed days are replaced, new ones added and those that ``days`` lacks removed. The commit
-    logs these counts per run. A run that stopped before its commit can be repeated; a committed
-    one isn't applied again.
-    """
-    log = CommitLog(spark, state)
-    last = log.latest()
-    if last and last[1]["run"] >= run:
-        return spark.read.parquet(last[1]["path"])
-    path = f"{state}/{run}-{uuid.uuid4().hex}"
-    after = stored(days, path)
-    if last:
-        key = ["booking_id", "day"]
-        sides = [df.select(*key, F.struct(*[c for c in days.columns if c not in key]).alias(side))
-                 for df, side in ((spark.read.parquet(last[1]["path"]), "old"), (after, "new"))]
-        changes = sides[0].join(sides[1], key, "full_outer").agg(
-            F.count_if(F.col("old").isNull()), F.count_if(F.expr("old is not null and new is not null and not old <=> new")),
-            F.count_if(F.col("new").isNull()), F.count("new")).first()
-    else:
-        rows = after.count()
-        changes = (rows, 0, 0, rows)
-    log.add({"run": run, "path": path, "reports": [*(last[1]["reports"] if last else []), [run, *changes]]})
-    return after
-
-
-def booking_day_refresh(spark: SparkSession, data_dir: str, runs: Sequence[dt.date] = MONTH_STARTS) -> DataFrame:
-    """Inserted, replaced and removed days of each monthly refresh of the serving table.
-
-    A refresh at midnight of its day sees the bookings loaded before then.
-    """
-    state = work_path(spark, "booking_day_refresh")
-    feed = _feed(spark, data_dir)
-    for day in runs:
-        seen = feed.filter(F.col("loaded") < ntz(dt.datetime.combine(day, dt.time())))
-        refresh_booking_days(spark, booking_days(spark, data_dir, seen), state, day.isoformat())
-    last = CommitLog(spark, state).latest()
-    reports = [(dt.date.fromisoformat(run), *counts) for run, *counts in last[1]["reports"]] if last else []
-    return spark.createDataFrame(reports, "run_date date, inserted long, replaced long, removed long, total_rows long")
+    return stored(booking_days(spark, data_dir), f"{path}/days")
 
 
 def job_hours_plan_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,22 +374,3 @@ def booking_day_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
           & (F.col("_to").isNull() | (F.col("day") < F.col("_to"))))
     return days.join(leads, on, "left").select(
         "booking_id", "day", "job_id", "partner_code", "manager_code", "partner_staff_id")
-
-
-def publish_booking_days(days: DataFrame, target: DataFrame, page_size: int = 3000) -> DataFrame:
-    """Key upsert of booking-day rows into a serving table on (booking_id, day).
-
-    Returns the new serving table and a ``page`` number per row, so a writer
-    can send the rows in pages of ``page_size``; rows of one key never split
-    across pages.
-    """
-    merged = target.join(days.select("booking_id", "day"), ["booking_id", "day"], "left_anti") \
-        .unionByName(days.select(*target.columns))
-    return relational.number_rows(merged, [F.col("booking_id"), F.col("day")], page_size)
-
-
-def booking_day_publish(spark: SparkSession, data_dir: str, page_size: int = 3000) -> DataFrame:
-    """Daily utilisation rows as published to the serving database: keyed, numbered and paged."""
-    days = booking_days(spark, data_dir)
-    pages = publish_booking_days(days, days.limit(0), page_size)
-    return stored(pages, work_path(spark, "booking_day_publish"))

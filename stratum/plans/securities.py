@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from stratum.functions.dates import ntz
 from stratum.operators import history, quality, relational
+from stratum.session import work_path
 from stratum.sources.files import drop_time
-from stratum.sources.tables import read_table
+from stratum.sources.tables import read_table, stored, write_table
 from stratum.streaming.state import CommitLog
 
 KEYS = ["ticker_symbol", "security_type"]
@@ -59,10 +60,10 @@ def staged_rows(rows: DataFrame, delisted: DataFrame | None = None) -> DataFrame
 
 def one_per_key_and_drop(staged: DataFrame) -> DataFrame:
     """Within a drop a repeated key keeps the row with the greatest update time, then name."""
-    best = F.max(F.struct("update_time", "name", *[c for c in COLS if c != "name"]))
+    best = F.max(F.struct("update_time", "name", *[c for c in COLS if c != "name"], "sheet"))
     g = staged.groupBy(*KEYS, "drop_time").agg(best.alias("_b"))
     return g.select(*KEYS, "drop_time", F.col("_b.update_time").alias("row_update_time"),
-                    *[F.col(f"_b.{c}").alias(c) for c in COLS])
+                    *[F.col(f"_b.{c}").alias(c) for c in COLS], "_b.sheet")
 
 
 def merge_drops(staged: DataFrame, master: DataFrame | None = None) -> DataFrame:
@@ -73,21 +74,39 @@ def merge_drops(staged: DataFrame, master: DataFrame | None = None) -> DataFrame
     batch time of the first appearance and ``update_time`` the batch time of the
     last appearance that changed something. Unchanged and absent keys stay.
     """
-    per = one_per_key_and_drop(staged).select(*KEYS, *COLS, "drop_time",
+    per = one_per_key_and_drop(staged).select(*KEYS, *COLS, "sheet", "drop_time",
                                               F.col("drop_time").alias("create_time"),
                                               F.lit(1).alias("_new"))
     if master is not None:
-        old = master.select(*KEYS, *COLS, F.col("update_time").alias("drop_time"), "create_time",
+        old = master.select(*KEYS, *COLS, "sheet", F.col("update_time").alias("drop_time"), "create_time",
                             F.lit(0).alias("_new"))
         per = old.unionByName(per)
     w = Window.partitionBy(*KEYS).orderBy("_new", "drop_time")
     first = F.lag("drop_time").over(w).isNull()
     changed = first | relational_lag_differs(COLS, w)
     per = per.withColumn("_chg", changed)
-    last = F.max(F.struct(F.col("_new"), F.col("drop_time"), *[F.col(c) for c in COLS]))
+    last = F.max(F.struct("_new", "drop_time", *COLS, "sheet"))
     g = per.groupBy(*KEYS).agg(last.alias("_l"), F.min("create_time").alias("create_time"),
                                F.max(F.when(F.col("_chg"), F.col("drop_time"))).alias("update_time"))
-    return g.select(*KEYS, *[F.col(f"_l.{c}").alias(c) for c in COLS], "create_time", "update_time")
+    return g.select(*KEYS, *[F.col(f"_l.{c}").alias(c) for c in COLS], "_l.sheet", "create_time", "update_time")
+
+
+def master_lists(staged: DataFrame) -> DataFrame:
+    """The master list after each drop, as ``merge_drops`` gives it, with the drop's time as ``version``.
+
+    A key's row changes only where a drop lists it, so each appearance stands in the lists of its
+    own drop and of those before the key's next one.
+    """
+    per = one_per_key_and_drop(staged)
+    w = Window.partitionBy(*KEYS).orderBy("drop_time")
+    changed = F.lag("drop_time").over(w).isNull() | relational_lag_differs(COLS, w)
+    per = per.withColumn("_changed", F.when(changed, F.col("drop_time")))
+    per = per.select(*KEYS, *COLS, "sheet", F.min("drop_time").over(w).alias("create_time"), F.max("_changed").over(w).alias("update_time"),
+                     "drop_time", F.lead("drop_time").over(w).alias("_next"))
+    times = staged.agg(F.collect_set("drop_time").alias("_times"))  # one small value per drop
+    lists = per.join(F.broadcast(times), how="cross").withColumn(
+        "version", F.explode(F.expr("filter(_times, t -> t >= drop_time and (_next is null or t < _next))")))
+    return lists.drop("drop_time", "_next", "_times")
 
 
 def relational_lag_differs(cols: list[str], w: Window) -> Column:
@@ -99,8 +118,20 @@ def relational_lag_differs(cols: list[str], w: Window) -> Column:
 
 
 def security_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master list after every drop has been applied in batch-time order."""
-    return merge_drops(staged_rows(drops(spark, data_dir)))
+    """The master list after every drop has been applied in batch-time order.
+
+    The staged rows, the list as it stood after each drop and the changes each drop made are
+    stored, one folder per drop.
+    """
+    path = work_path(spark, "security_master_merge")
+    folder = F.date_format("drop_time", "yyyyMMddHHmmss").alias("drop")
+    staged = stored(staged_rows(drops(spark, data_dir)).select("*", folder), f"{path}/staged", partition_by=["drop"])
+    lists = master_lists(staged).withColumn("drop", F.date_format("version", "yyyyMMddHHmmss"))
+    lists = stored(lists, f"{path}/master", partition_by=["drop"])
+    changes = history.change_log(history_from_staged(staged), KEYS)
+    write_table(changes.select("*", folder), f"{path}/changes", partition_by=["drop"])
+    last = staged.agg(F.max("drop")).first()[0]
+    return lists.filter(F.col("drop") == last).select(*KEYS, *COLS, "create_time", "update_time")
 
 
 def history_from_staged(staged: DataFrame) -> DataFrame:
@@ -173,23 +204,23 @@ def recent_security_drops(spark: SparkSession, data_dir: str, now: dt.datetime =
 
 
 def conform(master: DataFrame, delisted: DataFrame) -> DataFrame:
-    """One conformed list of all sheets with type codes.
+    """One conformed list of all sheets with type codes; a security without a type has its sheet's code.
 
     Listed securities come from the master list, delisted ones from the latest
     Delisted sheet. A row with a subscription ticker appears a second time under
     that ticker with a subscription type code. Scheme rows are de-duplicated.
     """
     codes = F.create_map(*[x for k, v in TYPE_CODES.items() for x in (F.lit(k), F.lit(v))])
+    code = F.coalesce(F.try_element_at(codes, F.col("security_type")), F.try_element_at(codes, F.col("sheet")), F.lit("OTH"))
     listed = master.select(
         F.col("ticker_symbol").alias("entity_code"), F.col("name").alias("entity_name"),
-        F.coalesce(F.try_element_at(codes, F.col("security_type")), F.lit("OTH")).alias("type_code"),
+        code.alias("type_code"),
         F.col("security_id"), F.col("party_id"), F.col("security_status"),
         status_class().alias("status_class"), F.lit(None).cast("string").alias("parent_code"),
         F.col("update_time"))
     subs = master.filter(F.col("subscription_ticker").isNotNull() & (F.trim("subscription_ticker") != "")).select(
         F.trim("subscription_ticker").alias("entity_code"), F.col("name").alias("entity_name"),
-        F.concat(F.coalesce(F.try_element_at(codes, F.col("security_type")), F.lit("OTH")), F.lit("_SUB"))
-        .alias("type_code"), "security_id", "party_id", "security_status", status_class().alias("status_class"),
+        F.concat(code, F.lit("_SUB")).alias("type_code"), "security_id", "party_id", "security_status", status_class().alias("status_class"),
         F.col("ticker_symbol").alias("parent_code"), "update_time")
     gone = delisted.select(
         F.trim("ticker_symbol").alias("entity_code"), F.col("name").alias("entity_name"),
@@ -204,7 +235,7 @@ def conform(master: DataFrame, delisted: DataFrame) -> DataFrame:
 def security_conformed_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed list after all drops."""
     rows = drops(spark, data_dir)
-    master = merge_drops(staged_rows(rows))
+    master = stored(merge_drops(staged_rows(rows)), work_path(spark, "security_conformed_list"))
     last = rows.select(F.max("drop_time")).scalar()
     delisted = rows.filter((F.col("sheet") == DELISTED) & (F.col("drop_time") == last))
     return conform(master, delisted)
@@ -298,6 +329,4 @@ def run_master_job(spark: SparkSession, rows: DataFrame, state: str) -> DataFram
 
 def security_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end processing of every new drop; returns the change log written along the way."""
-    from stratum.session import work_path
-
     return run_master_job(spark, drops(spark, data_dir), work_path(spark, "security_master_job"))

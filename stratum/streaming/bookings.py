@@ -1,13 +1,11 @@
 """Booking feeds as streams: current-table upsert with deletions, re-delivery dedup, arrival counts.
 
-Each keeps its result in state tables written by ``foreachBatch`` (see
-``stratum.streaming.state``), with the stream checkpoint recording which input
-has been read. Every fold is a commutative reduction per key (latest version,
-latest deletion, earliest arrival, count), so the result does not depend on
-how the input is split into batches or in which order files arrive. The
-upsert's folds are idempotent, so its state is partitioned by booking-id range
-and a batch rewrites only the partitions it touches; the de-duplication and
-count streams keep versioned state, where a replayed batch is skipped.
+The upsert keeps state tables written by ``foreachBatch`` (see ``stratum.streaming.state``). Its
+folds are idempotent, its state is partitioned by booking-id range, and a batch rewrites only
+the partitions it touches. De-duplication and counts keep their state in Spark's own state store
+and append what each batch changed. Every fold is a commutative reduction per key (latest
+version, latest deletion, earliest arrival, count), so the result does not depend on how the
+input is split into batches or in which order files arrive.
 """
 
 from __future__ import annotations
@@ -19,8 +17,7 @@ from stratum.operators import relational
 from stratum.plans.bookings import CURRENT_ORDER
 from stratum.session import work_path
 from stratum.sources.tables import table_path
-from stratum.streaming.state import (PartitionedState, VersionedState, hour_window, keyed_batch_writer,
-                                     run_available, stream_source)
+from stratum.streaming.state import PartitionedState, hour_window, newest_totals, run_available, run_totals, stream_source
 
 FEED_COLUMNS = ["booking_id", "employee_id", "worker_id", "staff_id", "job_id", "job_code", "client_code",
                 "office_code", "start_ts", "end_ts", "loading", "status", "updated", "loaded"]
@@ -58,6 +55,7 @@ def upsert_writer(state: PartitionedState, part_width: int):
                 if lat is not None:
                     cur = lat if tomb is None else current_view(lat, tomb.select("booking_id", "deleted_at"))
                     state.replace("current", touched, cur)
+                state.commit(batch=batch_id)
         finally:
             batch.unpersist()
 
@@ -94,28 +92,16 @@ def booking_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                          work_path(spark, "booking_stream_upsert"))
 
 
-def dedup_step(batch: DataFrame, previous) -> dict[str, DataFrame]:
-    cols = ["loaded", "status", "staff_id"]
-    first = batch.groupBy("booking_id", "updated").agg(F.min(F.struct(*cols)).alias("_f"))
-    old = previous("first_arrivals")
-    if old is not None:
-        first = old.select("booking_id", "updated", F.struct(*cols).alias("_f")).unionByName(first) \
-            .groupBy("booking_id", "updated").agg(F.min("_f").alias("_f"))
-    return {"first_arrivals": first.select("booking_id", "updated", *[F.col(f"_f.{c}").alias(c) for c in cols])}
-
-
 def stream_dedup(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """First arrival of every (booking_id, updated); later re-deliveries are dropped, however late.
 
-    The state table holds one row per distinct (booking_id, updated), so no
-    look-back bounds the de-duplication.
+    Spark's state store holds one row per distinct (booking_id, updated), so no look-back bounds
+    the de-duplication.
     """
-    src = stream_source(spark, feed_path, max_files).select("booking_id", "updated", "loaded", "status", "staff_id")
-    state = VersionedState(spark, f"{state_dir}/state")
-    run_available(src, keyed_batch_writer(state, dedup_step), f"{state_dir}/checkpoint")
-    out = state.read("first_arrivals")
-    return out if out is not None else spark.read.parquet(feed_path).limit(0).select(
-        "booking_id", "updated", "loaded", "status", "staff_id")
+    keys, values = ["booking_id", "updated"], ["loaded", "status", "staff_id"]
+    first = stream_source(spark, feed_path, max_files).groupBy(*keys).agg(F.min(F.struct(*values)).alias("first"))
+    run_totals(first, f"{state_dir}/first_arrivals", f"{state_dir}/checkpoint")
+    return newest_totals(first, f"{state_dir}/first_arrivals", keys).select(*keys, "first.*")
 
 
 def booking_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,29 +109,16 @@ def booking_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_dedup(spark, table_path(data_dir, "booking_feed"), work_path(spark, "booking_stream_dedup"))
 
 
-def window_step(batch: DataFrame, previous) -> dict[str, DataFrame]:
-    start, _ = hour_window("loaded")
-    counts = batch.groupBy(start.alias("window_start"), "booking_id").agg(F.count(F.lit(1)).alias("n"))
-    old = previous("window_bookings")
-    if old is not None:
-        counts = old.unionByName(counts).groupBy("window_start", "booking_id").agg(F.sum("n").alias("n"))
-    return {"window_bookings": counts}
-
-
 def stream_window_counts(spark: SparkSession, feed_path: str, state_dir: str,
                          max_files: int | None = None) -> DataFrame:
     """Rows and distinct bookings per hourly window of arrival time."""
-    src = stream_source(spark, feed_path, max_files).select("booking_id", "loaded")
-    state = VersionedState(spark, f"{state_dir}/state")
-    run_available(src, keyed_batch_writer(state, window_step), f"{state_dir}/checkpoint")
-    wb = state.read("window_bookings")
-    if wb is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, "
-                                         "bookings bigint")
-    g = wb.groupBy("window_start").agg(F.sum("n").cast("long").alias("rows"),
-                                       F.count(F.lit(1)).alias("bookings"))
-    return g.select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
-                    "rows", "bookings")
+    start, _ = hour_window("loaded")
+    keys = ["window_start", "booking_id"]
+    counts = stream_source(spark, feed_path, max_files).groupBy(start.alias("window_start"), "booking_id").agg(F.count("*").alias("n"))
+    run_totals(counts, f"{state_dir}/window_bookings", f"{state_dir}/checkpoint")
+    per_window = newest_totals(counts, f"{state_dir}/window_bookings", keys).groupBy("window_start").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("bookings"))
+    return per_window.select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "rows", "bookings")
 
 
 def booking_stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each micro-batch holds the rows of one or more new drops. The batch is staged
 (retirement against every delisting seen so far) and folded into the stored
-history with ``extend_history``; the history table and the list of retired
-tickers are the only state, versioned by batch id so a replayed batch changes
-nothing. The stream checkpoint records which drop files were processed.
+history with ``extend_history``. The history table is the only state: beside the
+versions it holds a note per delisted ticker, as a ticker may be listed again
+only after its delisting. The table is versioned by batch id, so a replayed
+batch changes nothing. The stream checkpoint records which drops were processed.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from stratum.streaming.state import VersionedState, keyed_batch_writer, run_avai
 
 def history_step(batch: DataFrame, previous) -> dict[str, DataFrame]:
     rows = batch.withColumn("drop_time", sec.drop_time("file_name")).filter(F.col("drop_time").isNotNull())
-    delisted = sec.first_delisting(rows)
-    old_retired = previous("retired")
-    if old_retired is not None:
-        delisted = old_retired.unionByName(delisted).groupBy("_dt_ticker").agg(
-            F.min("_delisted_at").alias("_delisted_at"))
-    staged = sec.staged_rows(rows, delisted)
-    return {"retired": delisted, "history": sec.extend_history(previous("history"), staged)}
+    delisted, held = sec.first_delisting(rows), previous("history")
+    if held is not None:
+        known = held.filter("delisted_at is not null").select(F.col("ticker_symbol").alias("_dt_ticker"), F.col("delisted_at").alias("_delisted_at"))
+        delisted = known.unionByName(delisted).groupBy("_dt_ticker").agg(F.min("_delisted_at").alias("_delisted_at"))
+        held = held.filter("delisted_at is null").drop("delisted_at")
+    versions = sec.extend_history(held, sec.staged_rows(rows, delisted))
+    notes = delisted.select(F.col("_dt_ticker").alias("ticker_symbol"), F.col("_delisted_at").alias("delisted_at"))
+    return {"history": versions.unionByName(notes, allowMissingColumns=True)}
 
 
 def stream_history(spark: SparkSession, drops_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def stream_history(spark: SparkSession, drops_path: str, state_dir: str, max_fil
         return spark.createDataFrame([], "ticker_symbol string, security_type string, security_id string, "
                                          "party_id string, security_status string, name string, "
                                          "subscription_ticker string, start_dt timestamp_ntz, end_dt timestamp_ntz")
-    return hist.select(*cols)
+    return hist.filter("delisted_at is null").select(*cols)
 
 
 def security_stream_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""End-to-end securities job and booking-day publishing: laws that must hold whatever the exact rows are."""
+"""End-to-end securities job: laws that must hold whatever the exact rows are."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.plans import bookings, securities
+from stratum.plans import securities
 from stratum.session import work_path
 
 LOG = [*securities.KEYS, "start_dt", "end_dt", "mark", "security_status", "name"]
@@ -85,24 +85,17 @@ def test_conformed_list_doubles_rows_with_a_subscription_ticker(spark, folder):
     assert out.filter(F.col("type_code") == "SCH").count() == out.filter(F.col("type_code") == "SCH").distinct().count()
 
 
-def test_published_days_are_numbered_once_in_pages_of_3000(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    days = bookings.daily_utilization(spark, d)
-    out = bookings.booking_day_publish(spark, d)
-    assert bag(out, days.columns) == bag(days)
-    n = days.count()
-    nums = sorted(r[0] for r in out.select("row_number").collect())
-    assert nums == list(range(1, n + 1))
-    assert out.filter(F.col("page") != F.floor((F.col("row_number") - 1) / 3000)).count() == 0
-    assert out.groupBy("page").count().agg(F.max("count")).first()[0] <= 3000
-
-
-def test_publishing_replaces_rows_of_the_same_key(spark):
-    cols = "booking_id long, day date, work_hours double"
-    target = spark.createDataFrame([(1, dt.date(2024, 1, 1), 8.0), (1, dt.date(2024, 1, 2), 8.0),
-                                    (2, dt.date(2024, 1, 1), 4.0)], cols)
-    days = spark.createDataFrame([(1, dt.date(2024, 1, 2), 2.0), (3, dt.date(2024, 1, 3), None)], cols)
-    out = bookings.publish_booking_days(days, target, page_size=2)
-    assert bag(out, ["booking_id", "day", "work_hours", "row_number", "page"]) == Counter(
-        [(1, dt.date(2024, 1, 1), 8.0, 1, 0), (1, dt.date(2024, 1, 2), 2.0, 2, 0),
-         (2, dt.date(2024, 1, 1), 4.0, 3, 1), (3, dt.date(2024, 1, 3), None, 4, 1)])
+def test_every_drop_leaves_the_list_as_it_stood(spark, data_root):
+    rows = securities.staged_rows(securities.drops(spark, os.path.join(data_root, "sf0.001")))
+    lists = securities.master_lists(rows).cache()
+    times = sorted(r[0] for r in rows.select("drop_time").distinct().collect())
+    for time in (times[0], times[7], times[-1]):
+        seen = rows.filter(F.col("drop_time") <= F.lit(time).cast("timestamp_ntz"))
+        expected = securities.merge_drops(seen)
+        assert bag(lists.filter(F.col("version") == F.lit(time).cast("timestamp_ntz")), expected.columns) == bag(expected)
+
+
+def test_securities_without_a_type_keep_their_sheets_code(spark, folder):
+    untyped = securities.merge_drops(securities.staged_rows(securities.drops(spark, folder))).filter("security_type is null")
+    out = securities.security_conformed_list(spark, folder).filter("type_code = 'OTH'")
+    assert out.join(untyped, out.entity_code == untyped.ticker_symbol).filter(F.col("sheet").isin(*securities.TYPE_CODES)).count() == 0

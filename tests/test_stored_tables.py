@@ -24,8 +24,9 @@ def test_daily_role_loads_build_the_same_history_as_all_snapshots_at_once(spark,
     for day in [*days, days[-1]]:  # the last load is repeated and changes nothing
         roles.load_snapshot(spark, snaps.filter(F.col(roles.DATE) == F.lit(day)), day, state)
     last = CommitLog(spark, state).latest()[1]
+    assert all(spark.read.parquet(path).where("valid_to = date'9999-12-31'").count() == 0 for path in last["closed"])
     whole = roles.build_history(roles.history.dedupe_snapshot_keys(snaps, roles.KEYS, roles.DATE, "role_code"))
-    assert bag(spark.read.parquet(last["path"]).select(*whole.columns)) == bag(whole)
+    assert bag(roles.stored_history(spark, state).select(*whole.columns)) == bag(whole)
     total = 0
     assert len(last["reports"]) == len(days)
     for _, role_keys, opened, changed, unchanged, _, versions in last["reports"]:
@@ -33,17 +34,6 @@ def test_daily_role_loads_build_the_same_history_as_all_snapshots_at_once(spark,
         assert role_keys == opened + changed + unchanged and versions == total
 
 
-def test_refresh_reports_inserted_replaced_and_removed_days(spark):
-    shape = "booking_id long, day date, work_hours double"
-    first = spark.createDataFrame([(1, dt.date(2025, 1, 1), 8.0), (1, dt.date(2025, 1, 2), None), (2, dt.date(2025, 1, 1), 4.0)], shape)
-    second = spark.createDataFrame([(1, dt.date(2025, 1, 1), 6.0), (1, dt.date(2025, 1, 2), None), (3, dt.date(2025, 1, 1), 1.0)], shape)
-    state = work_path(spark, "refresh")
-    bookings.refresh_booking_days(spark, first, state, "2025-01-01")
-    assert bag(bookings.refresh_booking_days(spark, second, state, "2025-02-01")) == bag(second)
-    assert bag(bookings.refresh_booking_days(spark, first, state, "2025-02-01")) == bag(second)
-    assert CommitLog(spark, state).latest()[1]["reports"] == [["2025-01-01", 3, 0, 0, 3], ["2025-02-01", 1, 1, 1, 3]]
-
-
 def test_planned_and_charged_hours_add_up(spark, sf001):
     both = bookings.job_hours_plan_actual(spark, sf001).agg(F.sum("planned_hours"), F.sum("actual_hours")).first()
     planned = bookings.booking_days(spark, sf001).agg(F.sum("work_hours")).first()[0]
