@@ -2,7 +2,7 @@
 
 * ``range_copy`` copies a table in slices of an integer key and proves every
   row landed exactly once by comparing per-slice counts of source and target;
-  any difference fails the job.
+  any difference fails the job. ``text_range_copy`` does the same by a text key.
 * ``replicate`` copies a list of tables into a target store (a catalog
   database backed by a folder), creating missing targets; ``schema.table``
   becomes ``schema_table``.
@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.operators import relational
 from stratum.session import work_path
-from stratum.sources.tables import read_table
+from stratum.sources.tables import read_table, stored
 
 EXAMPLE_KEY = "stratum-demo-key"  # 16-byte example key for demonstrations; real runs pass their own
 
@@ -60,6 +61,42 @@ def finance_range_copy(spark: SparkSession, data_dir: str, step: int = 10_000) -
     return copied.select("entry_id", "ledger", "date_key", "job_key", "amount", "row_created")
 
 
+def text_slices(df: DataFrame, key: str, rows: int = 5000) -> DataFrame:
+    """Each distinct ``key`` with its ``slice``: ranges of keys in code-point order that hold about ``rows`` rows.
+
+    A key's slice follows from the rows before it, so a slice has under twice ``rows`` rows. A key
+    with more than ``rows`` rows has a slice to itself. Slices are numbered from 0 without gaps.
+    """
+    counts = relational.number_rows(df.groupBy(key).agg(F.count("*").alias("_n")), [F.col(key)], rows, "_row", "_block")
+    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_rows"))  # a small share of the keys
+    earlier = F.sum("_rows").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("_block", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    within = F.sum("_n").over(Window.partitionBy("_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.col("_earlier") + F.coalesce(F.col("_within"), F.lit(0))
+    place = 2 * F.floor(before / rows) + (F.col("_n") > rows).cast("int")
+    placed = counts.withColumn("_within", within).join(blocks, "_block").select(key, place.alias("_place"))
+    numbers = relational.number_rows(placed.select("_place").distinct(), [F.col("_place")], row_col="_number")
+    return placed.join(numbers, "_place").select(key, (F.col("_number") - 1).cast("int").alias("slice"))
+
+
+def text_range_copy(df: DataFrame, key: str, target: str, rows: int = 5000) -> DataFrame:
+    """Copy ``df`` to Parquet at ``target`` in slices of a text key; verify per-slice counts; return the copy with ``slice``."""
+    slices = text_slices(df, key, rows).withColumnRenamed(key, "_key")
+    sliced = df.join(slices, F.col(key).eqNullSafe(F.col("_key"))).select("slice", *df.columns)
+    copied = stored(sliced.repartitionByRange("slice"), target)
+    expected = df.groupBy(key).agg(F.count("*").alias("_n")).join(slices, F.col(key).eqNullSafe(F.col("_key"))).groupBy("slice").agg(F.sum("_n").alias("src"))
+    bad = expected.join(copied.groupBy("slice").agg(F.count("*").alias("dst")), "slice", "full_outer").filter("not src <=> dst").limit(5).collect()
+    if bad:
+        raise CopyMismatch(f"slices copied with wrong counts: {[tuple(row) for row in bad]}")
+    return copied
+
+
+def text_key_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role snapshots, which have no integer key, copied in slices of the role id; every row lands exactly once."""
+    return text_range_copy(read_table(spark, data_dir, "role_snapshots"), "role_id", work_path(spark, "text_key_copy")).select(
+        "slice", "role_id", "snapshot_date", "staff_id", "staff_name", "role_code", "office_code", "group_code", "country_code", "ou_status", "termination_date")
+
+
 def target_name(source: str) -> str:
     return source.replace(".", "_")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions import codec, dates, nested, text
+from stratum.functions import dates, nested, text
 from stratum.operators import quality, relational
 from stratum.session import work_path
 from stratum.sources.tables import read_table, stored
@@ -82,60 +82,62 @@ def record_key(feed_col: str = "feed", json_col: str = "record_json") -> Column:
     return expr
 
 
-def archive_pages(pages: DataFrame, codec: str | None = None) -> DataFrame:
-    """The page archive: one row per fetched page with its load time, record count and URL.
-
-    ``payload`` is the response text unchanged, or with ``codec="zlib"`` its
-    Base64-of-zlib form (``codec.zlib_base64``), which ``pages_from_archive``
-    decodes back exactly.
-    """
-    payload = F.col("response_data") if codec is None else _encode(codec)(F.col("response_data"))
+def archive_pages(pages: DataFrame) -> DataFrame:
+    """The page archive: one row per fetched page with its load time, record count, URL and unchanged response text."""
     return with_results(pages).select(
         "page_id", "feed", F.col("page_num").alias("page_index"), F.col("batch_time").alias("create_time"),
-        F.size("results").cast("int").alias("response_object_count"), "query_url", payload.alias("payload"))
-
+        F.size("results").cast("int").alias("response_object_count"), "query_url", F.col("response_data").alias("payload"))
 
-def _encode(codec_name: str):
-    if codec_name != "zlib":
-        raise ValueError(f"unknown payload codec {codec_name!r}")
-    return codec.zlib_base64
 
-
-def pages_from_archive(archive: DataFrame, codec_name: str | None = None) -> DataFrame:
+def pages_from_archive(archive: DataFrame) -> DataFrame:
     """Pages in the shape of the fetched feed, rebuilt from the page archive (for replay without the API)."""
-    if codec_name not in (None, "zlib"):
-        raise ValueError(f"unknown payload codec {codec_name!r}")
-    body = F.col("payload") if codec_name is None else codec.from_zlib_base64("payload")
     return archive.select("page_id", "feed", F.col("create_time").alias("batch_time"),
                           F.col("page_index").alias("page_num"), "query_url",
-                          F.col("response_object_count").alias("object_count"), body.alias("response_data"))
+                          F.col("response_object_count").alias("object_count"), F.col("payload").alias("response_data"))
 
 
 def archive_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched page archived by load date before any transform (refetched pages stay: another load)."""
     path = work_path(spark, "archive_feed_pages")
     archive = archive_pages(feed_pages(spark, data_dir))
-    write_page_archive(archive, path)
+    write_by_load_date(archive, "create_time", path)
     return spark.read.parquet(path).select(*archive.columns)
 
 
-def write_page_archive(archive: DataFrame, path: str) -> None:
-    """Write the page archive partitioned by load date (compressed Parquet)."""
-    (archive.withColumn("load_date", F.to_date("create_time")).write.mode("overwrite")
-     .option("compression", "zstd").partitionBy("load_date").parquet(path))
+def write_by_load_date(archive: DataFrame, time: str, path: str) -> None:
+    """Write an archive as compressed Parquet, one folder per load date and few files in each.
+
+    Only the dates in ``archive`` are replaced, so a later load leaves earlier ones untouched.
+    """
+    dated = archive.withColumn("load_date", F.to_date(time)).hint("rebalance", "load_date")  # large dates are still split
+    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("load_date").parquet(path))
+
+
+def records_before(pages: DataFrame) -> DataFrame:
+    """``page_id`` and how many records of its feed precede each page in order of load time and page.
+
+    Totals run over load days, and over the pages within a day, so no task sees a whole feed.
+    """
+    sizes = with_results(pages).select("feed", "page_id", "batch_time", F.to_date("batch_time").alias("_day"), F.size("results").alias("_n"))
+    days = sizes.groupBy("feed", "_day").agg(F.sum("_n").alias("_n"))
+    earlier_days = F.sum("_n").over(Window.partitionBy("feed").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("feed", "_day", F.coalesce(earlier_days, F.lit(0)).alias("_earlier"))
+    within = F.sum("_n").over(Window.partitionBy("feed", "_day").orderBy("batch_time", "page_id").rowsBetween(Window.unboundedPreceding, -1))
+    return sizes.withColumn("_within", F.coalesce(within, F.lit(0))).join(days, ["feed", "_day"]).select(
+        "page_id", (F.col("_earlier") + F.col("_within")).alias("records_before"))
 
 
 def archive_records(pages: DataFrame) -> DataFrame:
-    """The record archive: one row per record, numbered per feed in load order."""
-    recs = records(pages)
+    """The record archive: one row per record, numbered per feed in load order.
+
+    A record's number follows from its place in the page and the counts of earlier pages, so the
+    record texts are neither sorted nor stored for it.
+    """
     comment = F.when(F.coalesce(record_key(), F.lit("")) == "", F.lit("key is null"))
-    recs = recs.withColumn("comment", comment)
-    numbered = relational.number_rows(recs, [F.col("feed"), F.col("batch_time"), F.col("page_id"),
-                                             F.col("position")], row_col="_g")
-    first = numbered.groupBy("feed").agg(F.min("_g").alias("_f"))
-    out = numbered.join(F.broadcast(first), "feed").withColumn("record_id", F.col("_g") - F.col("_f") + 1)
-    return out.select("feed", "record_id", "page_id", "batch_time", "page_num", "position", "record_json",
-                      "comment")
+    numbered = records(pages).withColumn("comment", comment).join(records_before(pages), "page_id")
+    return numbered.select("feed", (F.col("records_before") + F.col("position")).alias("record_id"), "page_id", "batch_time",
+                           "page_num", "position", "record_json", "comment")
 
 
 def archive_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,10 +292,9 @@ def load_staff(spark: SparkSession, data_dir: str, clean_path: str, exception_pa
     """
     pages = feed_pages(spark, data_dir, "staff")
     if page_archive_path:
-        write_page_archive(archive_pages(pages), page_archive_path)
+        write_by_load_date(archive_pages(pages), "create_time", page_archive_path)
     if record_archive_path:
-        (archive_records(pages).withColumn("load_date", F.to_date("batch_time")).write.mode("overwrite")
-         .option("compression", "zstd").partitionBy("load_date").parquet(record_archive_path))
+        write_by_load_date(archive_records(pages), "batch_time", record_archive_path)
     checked = staff_checked(pages).persist()
     try:
         staff_loadable(checked).write.mode("overwrite").parquet(clean_path)

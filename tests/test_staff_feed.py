@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feed_walk import mixed_date, pages_once
 from stratum.plans import feeds
+from stratum.session import work_path
 
 TEXT = {"user_id": "userId", "person_id": "personIdExternal", "first_name": "firstName", "last_name": "lastName",
         "nationality": "nationality", "passport_id": "passportId", "cost_center_code": "costCenterCode",
@@ -135,14 +136,24 @@ def test_ingest_feed_runs_any_spec_on_hand_built_pages(spark):
          (2, 1, "Field_Null_Value", "termination")])
 
 
-def test_zlib_page_archive_decodes_exactly_and_replays_the_same_load(spark, data_root):
+def test_page_archive_replays_the_same_load(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     pages = feeds.feed_pages(spark, d)
-    archive = feeds.archive_pages(pages, codec="zlib")
-    assert archive.filter(F.col("payload").startswith("{")).count() == 0
-    back = feeds.pages_from_archive(archive, "zlib")
+    back = feeds.pages_from_archive(feeds.archive_pages(pages))
     pairs = back.select("page_id", "response_data").exceptAll(pages.select("page_id", "response_data"))
     assert pairs.count() == 0 and back.count() == pages.count()
     day = pages.filter("feed = 'staff'").select(F.max(F.to_date("batch_time"))).first()[0]
     replayed = feeds.staff_loadable(feeds.staff_checked(back.filter(F.to_date("batch_time") == day)))
     assert Counter(tuple(r) for r in replayed.collect()) == loaded(d, day)
+
+
+def test_a_later_load_leaves_the_archived_days_of_earlier_ones(spark, data_root):
+    pages = feeds.archive_pages(feeds.feed_pages(spark, os.path.join(data_root, "sf0.01"), "staff"))
+    path = work_path(spark, "archive-days")
+    last = pages.select(F.max(F.to_date("create_time"))).first()[0]
+    feeds.write_by_load_date(pages.filter(F.to_date("create_time") < F.lit(last)), "create_time", path)
+    before = Counter(spark.read.parquet(path).inputFiles())
+    feeds.write_by_load_date(pages.filter(F.to_date("create_time") == F.lit(last)), "create_time", path)
+    after = Counter(spark.read.parquet(path).inputFiles())
+    assert before < after and len(after) == pages.select(F.to_date("create_time")).distinct().count()
+    assert spark.read.parquet(path).count() == pages.count()
