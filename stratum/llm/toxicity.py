@@ -61,32 +61,37 @@ class ToxicityModel:
 def fit(texts: list[str | None], toxic: np.ndarray, min_docs: int = 15, epochs: int = 200, rate: float = 0.1, penalty: float = 2e-5) -> ToxicityModel:
     """Train on documents' labels with Adam over full batches; words in under `min_docs` documents don't count."""
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-    frequency, parts, sentences, docs = np.zeros(BUCKETS, np.int64), [], 0, 0
+    frequency, parts, doc_of, sentences, docs = np.zeros(BUCKETS, np.int64), [], [np.zeros(0, np.int64)], 0, 0
     for part in slices(iter([batch]), "text"):
         buckets, sentence, starts, _, first = sentence_words(part.column("text"))
         doc = np.repeat(np.arange(part.num_rows), np.diff(first))
         frequency += np.bincount(np.unique(doc[sentence] * BUCKETS + buckets) % BUCKETS, minlength=BUCKETS)
-        parts.append((buckets.astype(np.int32), (sentence + sentences).astype(np.int32), doc + docs))
+        parts.append((buckets.astype(np.int32), sentence.astype(np.int32), slice(sentences, sentences + len(starts))))
+        doc_of.append(doc + docs)
         sentences, docs = sentences + len(starts), docs + part.num_rows
     known = np.flatnonzero(frequency >= min_docs)
-    column = np.full(BUCKETS, -1)
+    column = np.full(BUCKETS, -1, np.int32)
     column[known] = np.arange(len(known))
-    parts = [(column[buckets], sentence, doc) for buckets, sentence, doc in parts]
-    join = lambda arrays: np.concatenate([*arrays, np.zeros(0, np.int64)]).astype(np.int64)
-    columns = join(columns[columns >= 0] for columns, _, _ in parts)
-    sentence = join(sentence[columns >= 0] for columns, sentence, _ in parts)
-    doc_of = join(doc for _, _, doc in parts)
-    del parts
+    for number, (buckets, sentence, own) in enumerate(parts):  # the driver holds small numbers, and widens one part at a time
+        held = column[buckets] >= 0
+        parts[number] = column[buckets[held]], sentence[held], own
+    doc_of = np.concatenate(doc_of)
 
     base = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
     values = np.append(np.zeros(len(known)), np.log(base / max(1.0, sentences / max(1, len(texts)))))
     step, square = np.zeros_like(values), np.zeros_like(values)
     for epoch in range(1, epochs + 1):
-        odds = np.clip(values[-1] + np.bincount(sentence, values[columns], sentences), -30, 30)
+        odds = np.full(sentences, values[-1])
+        for columns, sentence, own in parts:
+            odds[own] += np.bincount(sentence, values[columns], own.stop - own.start)
+        odds = np.clip(odds, -30, 30)
         chance = 1 / (1 + np.exp(-odds))
         clean = np.exp(np.bincount(doc_of, np.log1p(-chance), len(texts)))
         pull = np.where(toxic > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)[doc_of] * chance
-        slope = np.append(np.bincount(columns, pull[sentence], len(known)), pull.sum()) / max(1, len(texts))
+        slope = np.append(np.zeros(len(known)), pull.sum())
+        for columns, sentence, own in parts:
+            slope[:-1] += np.bincount(columns, pull[own][sentence], len(known))
+        slope /= max(1, len(texts))
         slope[:-1] += penalty * np.sign(values[:-1])
         step = 0.9 * step + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
