@@ -103,8 +103,8 @@ def master_lists(staged: DataFrame) -> DataFrame:
     per = per.withColumn("_changed", F.when(changed, F.col("drop_time")))
     per = per.select(*KEYS, *COLS, "sheet", F.min("drop_time").over(w).alias("create_time"), F.max("_changed").over(w).alias("update_time"),
                      "drop_time", F.lead("drop_time").over(w).alias("_next"))
-    times = staged.agg(F.collect_set("drop_time").alias("_times"))  # one small value per drop
-    lists = per.join(F.broadcast(times), how="cross").withColumn(
+    times = staged.select(F.collect_set("drop_time")).scalar()  # one small value per drop
+    lists = per.withColumn("_times", times).withColumn(
         "version", F.explode(F.expr("filter(_times, t -> t >= drop_time and (_next is null or t < _next))")))
     return lists.drop("drop_time", "_next", "_times")
 
