@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stratum.llm.ragged import flat, spread
 
@@ -32,7 +33,10 @@ _LEAD = _table(*range(0xC3, 0xE0))
 #: Second bytes after C3 that are signs, not letters.
 _SIGN = _table(0x97, 0xB7)
 #: Pieces that the tokenizer never splits before it merges.
-_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
+_WORD = "^ ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+$"
+#: Byte-level models read a printable Latin-1 byte as itself and the other bytes, in order, as the letters from U+0100 on.
+_OTHER_BYTES = [byte for byte in range(256) if not (0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xAC or byte >= 0xAE)]
+_BYTE_LETTERS = {chr(byte): chr(0x100 + place) for place, byte in enumerate(_OTHER_BYTES)}
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray, whole: tuple[bytes, ...] = ()) -> np.ndarray:
@@ -84,17 +88,14 @@ class PieceEncoder:
 
     def _encode_words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As `_encode`, for pieces that match `_WORD`: each is merged as a whole, so the model needs no splitting."""
-        encoded = [[token.id for token in self.tokenizer.model.tokenize(piece)] for piece in self._byte_letters(pieces)]
+        letters = "\n".join(pieces).encode().decode("latin-1")
+        for byte, letter in _BYTE_LETTERS.items():  # far faster than str.translate
+            letters = letters.replace(byte, letter)
+        tokenize = self.tokenizer.model.tokenize
+        encoded = [[token.id for token in tokenize(piece)] for piece in letters.split("\u010a")]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         return np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum())), counts
 
-    @staticmethod
-    def _byte_letters(pieces: list[str]) -> list[str]:
-        """Pieces as the model reads them, a letter for each byte."""
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        return [text for text, _ in ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(pieces))][0].split("\u010a")
-
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces, and each piece's number of ids."""
         encoded = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -102,11 +103,12 @@ class PieceEncoder:
         return np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum())), counts
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and store their ids; the order of `pieces` changes."""
-        pieces.sort(key=lambda piece: _WORD.fullmatch(piece) is None)
-        words = sum(_WORD.fullmatch(piece) is not None for piece in pieces)
-        parts = [self._encode_words(pieces[:words])] if words else []
-        parts += [self._encode(pieces[at : at + 4096]) for at in range(words, len(pieces), 4096)]
+        """Encode new pieces and store their ids."""
+        plain = pc.match_substring_regex(pa.array(pieces, pa.large_string()), _WORD)
+        words, others = list(compress(pieces, plain.to_pylist())), list(compress(pieces, pc.invert(plain).to_pylist()))
+        pieces = words + others
+        parts = [self._encode_words(words)] if words else []
+        parts += [self._encode(others[at : at + 4096]) for at in range(0, len(others), 4096)]
         ids, counts = (np.concatenate(part) for part in zip(*parts))
         first, total = len(self.known), len(ids)
         if first + len(pieces) >= len(self.starts):

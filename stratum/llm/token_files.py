@@ -36,23 +36,33 @@ _FEW = 1024
 _LEAST = 16
 
 
-def _frequent_pairs(symbols: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _buckets(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash bucket of the pair at each place, and how many pairs each bucket holds."""
+    bucket = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKETS)
+    return bucket, np.bincount(bucket, minlength=1 << _BUCKETS)
+
+
+def _frequent_pairs(symbols: np.ndarray, near: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs that occur at least `_LEAST` times, from frequent to rare by powers of two; their places, and the pair at each place.
 
-    One pair stands for each of the fullest hash buckets. With `exact`, all pairs are found.
+    One pair stands for each of the fullest hash buckets. With `near`, which marks all places
+    of frequent pairs but for those of one repeated symbol, all pairs are found.
     """
-    bucket = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKETS)
-    counts = np.bincount(bucket, minlength=1 << _BUCKETS)
-    often = counts >= _LEAST
-    if not exact and often.sum() > _PER_ROUND:
-        often &= counts >= np.partition(counts, -_PER_ROUND)[-_PER_ROUND]
-    found = often[bucket]
     twins = np.flatnonzero(symbols[1:] == symbols[:-1])  # in a run of one symbol, every other pair counts
     run = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, twins, 0))
+    if near is None:
+        bucket, counts = _buckets(symbols)
+        often = counts >= _LEAST
+        if often.sum() > _PER_ROUND:
+            often &= counts >= np.partition(counts, -_PER_ROUND)[-_PER_ROUND]
+        found = often[bucket]
+    else:
+        found = near[:-1].copy()
+        found[twins] = True
     found[twins[(twins - run) % 2 == 1]] = False
     at = np.flatnonzero(found)
     keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    if exact:
+    if near is not None:
         distinct = pa.array(keys).dictionary_encode()
         pairs, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
     else:
@@ -76,14 +86,16 @@ def compress(ids: np.ndarray, first_symbol: int) -> bytes:
 
     Each round turns many frequent pairs into symbols at once. Where they overlap, the
     earlier one in the list wins; pairs left with too few places wait. The last round finds no frequent pair.
+    Once few pairs are left, a round looks only at places of pairs that waited and beside new symbols.
     """
     symbols = ids.astype(np.uint32)
     left, right = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-    exact = False
+    near = None
     while len(symbols) > 1:
-        pairs, at, which = _frequent_pairs(symbols, exact)
-        if not exact and len(pairs) < _FEW:
-            exact = True
+        pairs, at, which = _frequent_pairs(symbols, near)
+        if near is None and len(pairs) < _FEW:
+            bucket, counts = _buckets(symbols)
+            near = np.append((counts >= _LEAST)[bucket], False)
             continue
         if not len(pairs):
             break
@@ -99,6 +111,10 @@ def compress(ids: np.ndarray, first_symbol: int) -> bytes:
         kept = np.ones(len(symbols), bool)
         kept[taken + 1] = False
         symbols = symbols[kept]
+        if near is not None:
+            near = np.zeros(len(kept), bool)
+            near[at] = near[taken] = near[taken - 1] = True
+            near = near[kept]
     spans = expansion_lengths(left, right, first_symbol)
     high_bits = max(0, int(first_symbol + len(left) - 1).bit_length() - 16)
     head = HEADER.pack(MAGIC, len(ids), len(left), len(symbols), first_symbol, high_bits)
