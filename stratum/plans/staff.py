@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import dates, text
-from stratum.operators import quality, shaping
+from stratum.operators import comparison, quality, shaping
 from stratum.plans.bookings import booking_days
 from stratum.session import ensure_checkpoint_dir, work_path
 from stratum.sources.tables import read_table, stored
@@ -108,6 +108,6 @@ def cost_centre_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_copy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found in only one of the staff directory and its copy under other column names."""
     columns = list(DIRECTORY_COPY.values())
-    diff = quality.table_diff(read_table(spark, data_dir, "staff_directory"), read_table(spark, data_dir, "renamed_copies"),
-                              columns, DIRECTORY_COPY)
+    diff = comparison.large_table_diff(
+        read_table(spark, data_dir, "staff_directory"), read_table(spark, data_dir, "renamed_copies"), columns, DIRECTORY_COPY)
     return diff.select("side", *columns)

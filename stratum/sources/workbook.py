@@ -2,13 +2,14 @@
 
 A workbook is a zip of XML parts. Files are listed with Spark's ``binaryFile``
 source and decoded in ``mapInPandas``: each file becomes cell rows
-``(file_name, sheet, row_num, cells)`` with every value kept as the text the
+``(file_name, sheet, row_num, header, cells)`` with every value kept as the text the
 workbook stores (identifiers such as ``600519`` stay text, never ``600519.0``).
 One task decodes one file; many workbooks decode in parallel.
 
-``route_sheets`` then maps named sheets to staging tables with plain Spark
-expressions: the first row of each sheet is its header, a sheet missing from a
-workbook simply adds no rows, and missing columns come out NULL.
+The first row of each sheet is its header. The decoder turns it into column names and
+gives them to each row of the sheet, so ``load_workbooks`` fills all staging tables from one
+pass over the files. A sheet missing from a workbook simply adds no rows, and missing
+columns come out NULL.
 """
 
 from __future__ import annotations
@@ -25,16 +26,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions import text
 from stratum.sources.files import drop_time
 
-CELL_SCHEMA = "path string, file_name string, sheet string, row_num int, cells array<string>"
+CELL_SCHEMA = "path string, file_name string, sheet string, row_num int, header array<string>, cells array<string>"
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+HEADER_ROW = 1
 ROWS_PER_BATCH = 10_000
 
 # Executors unpickle the decoder from its code, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(text)
 
 
 def _tag(name: str) -> str:
@@ -99,66 +103,50 @@ def read_cells(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "file_name", "sheet", "row_num", "header", "cells"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             file_name = path.rsplit("/", 1)[-1]
+            headers: dict[str, list[str | None]] = {}
             buf = []
             for sheet, row_num, cells in read_cells(content):
-                buf.append((path, file_name, sheet, row_num, cells))
+                if row_num == HEADER_ROW:
+                    headers[sheet] = [text.header_name(cell) if cell else None for cell in cells]
+                elif sheet in headers:
+                    buf.append((path, file_name, sheet, row_num, headers[sheet], cells))
                 if len(buf) >= ROWS_PER_BATCH:
-                    yield pd.DataFrame(buf, columns=["path", "file_name", "sheet", "row_num", "cells"])
+                    yield pd.DataFrame(buf, columns=columns)
                     buf = []
             if buf:
-                yield pd.DataFrame(buf, columns=["path", "file_name", "sheet", "row_num", "cells"])
+                yield pd.DataFrame(buf, columns=columns)
 
 
 def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Cell rows of every workbook below ``path``; the name's ``yyyyMMddHHmmss`` becomes ``drop_time``."""
+    """Rows below the header of every sheet of every workbook below ``path``; the name's ``yyyyMMddHHmmss`` becomes ``drop_time``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     return files.mapInPandas(_decode, CELL_SCHEMA).withColumn("drop_time", drop_time("file_name"))
 
 
-def clean_name(c) -> F.Column:
-    """Header text as a column name: trimmed, inner spaces to ``_``, lower case."""
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", "_"))
+def routed_rows(cells: DataFrame, routes: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+    """Rows of the routed sheets with ``columns`` as text and the ``target_table`` of their sheet.
 
-
-def sheet_rows(cells: DataFrame, sheet: str, header_row: int = 1) -> DataFrame:
-    """Rows of one sheet as ``record`` maps of header -> text, one per data row of each workbook."""
-    one = cells.filter(F.col("sheet") == sheet)
-    header = (one.filter(F.col("row_num") == header_row)
-              .select("path", F.transform("cells", clean_name).alias("header")))
-    data = one.filter(F.col("row_num") > header_row)
-    rec = F.map_from_arrays(
-        F.filter("header", lambda h: h.isNotNull() & (h != "")),
-        F.transform(F.filter(F.arrays_zip("header", F.sequence(F.lit(0), F.size("header") - 1).alias("i")),
-                             lambda z: z["header"].isNotNull() & (z["header"] != "")),
-                    lambda z: F.get(F.col("cells"), z["i"])))
-    return data.join(header, "path").select("path", "file_name", "drop_time", "sheet", "row_num",
-                                            rec.alias("record"))
+    ``routes`` maps sheet name -> staging table name. Columns that a sheet lacks are NULL; of two
+    columns with one name, the first counts. Values are not converted, so ids stay text.
+    """
+    target = F.coalesce(*[F.when(F.col("sheet") == sheet, F.lit(table)) for sheet, table in routes.items()])
+    values = [F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns]
+    return cells.filter(F.col("sheet").isin(list(routes))).select(
+        "file_name", "drop_time", "sheet", "row_num", *values, target.alias("target_table"))
 
 
 def route_sheets(cells: DataFrame, routes: Mapping[str, str], columns: Sequence[str]) -> dict[str, DataFrame]:
-    """One staging DataFrame per routed sheet: ``columns`` as text, absent ones NULL.
-
-    ``routes`` maps sheet name -> staging table name. Sheets that no workbook
-    carries give empty tables; values are not converted, so ids stay text.
-    """
-    out = {}
-    for sheet, table in routes.items():
-        rows = sheet_rows(cells, sheet)
-        out[table] = rows.select("file_name", "drop_time", "sheet", "row_num",
-                                 *[F.col("record")[c].alias(c) for c in columns])
-    return out
+    """One staging DataFrame per target table; a table whose sheets no workbook carries is empty."""
+    rows = routed_rows(cells, routes, columns)
+    return {table: rows.filter(F.col("target_table") == table).drop("target_table") for table in routes.values()}
 
 
 def load_workbooks(spark: SparkSession, path: str, routes: Mapping[str, str],
                    columns: Sequence[str]) -> DataFrame:
-    """All routed sheets of all workbooks below ``path`` in one table with a ``target_table`` column."""
-    tables = route_sheets(workbook_cells(spark, path), routes, columns)
-    out = None
-    for table, df in tables.items():
-        df = df.withColumn("target_table", F.lit(table))
-        out = df if out is None else out.unionByName(df)
-    return out
+    """All routed sheets of all workbooks below ``path`` in one table with a ``target_table`` column; each file is decoded once."""
+    return routed_rows(workbook_cells(spark, path), routes, columns)

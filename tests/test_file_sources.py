@@ -63,6 +63,19 @@ def test_workbook_sheets_route_to_tables_with_ids_as_text(spark, tmp_path):
     assert tables["bond"].count() == 0
 
 
+def test_workbooks_are_decoded_once_and_headers_become_column_names(spark, tmp_path):
+    headers = ["Hours (Planned)", "Cost/Fee", "Start - End", "E-Mail  Addr.", "Cost/Fee", "x"]
+    cells = "".join(f'<c r="{column}1" t="s"><v>{i}</v></c>' for i, column in enumerate("ABCDE"))
+    values = "".join(f'<c r="{column}2"><v>{i}</v></c>' for i, column in enumerate("ABCDE"))
+    sheet = f'<row r="1">{cells}</row><row r="2">{values}</row>'
+    (tmp_path / "plan_20240105093000.xlsx").write_bytes(tiny_workbook({"One": sheet, "Two": sheet, "Other": sheet}, headers))
+    columns = ["hours_planned", "cost_or_fee", "start_end", "e_mail_addr"]
+    loaded = workbook.load_workbooks(spark, str(tmp_path), {"One": "first", "Two": "second", "None": "third"}, columns)
+    assert sorted(tuple(r) for r in loaded.select("target_table", *columns).collect()) == [
+        ("first", "0", "1", "2", "3"), ("second", "0", "1", "2", "3")]
+    assert loaded._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1
+
+
 def test_column_index_and_header_cleaning():
     assert [workbook.column_index(r) for r in ("A1", "Z9", "AA10", "AB3")] == [0, 25, 26, 27]
     assert files.clean_header("﻿X.U.FEFF.Year") == "year"
