@@ -73,6 +73,13 @@ def test_runs_follow_new_rows_and_changed_lookups_and_compute_only_those(spark,
     assert totals[-1] == state.read("days").count()
 
 
+def test_stored_days_are_written_by_tasks_of_bounded_size(spark):
+    days = spark.range(0, 200_000, 1, 1).select((F.col("id") / 4).cast("long").alias("booking_id"), (F.col("id") % 2).alias("part"))
+    dealt = booking_refresh.spread_days(days, "part", 20 * booking_refresh.TASK_DAYS)
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 4
+
+
 def test_each_refresh_reports_what_it_changed(spark, sf001):
     report = booking_refresh.booking_day_refresh(spark, sf001, (dt.date(2025, 1, 1), dt.date(2025, 7, 1))).collect()
     feed = spark.read.parquet(f"{sf001}/booking_feed.parquet")
