@@ -16,6 +16,7 @@ drop).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -268,18 +269,16 @@ def apply_drops(spark: SparkSession, batch: DataFrame, state: str, version: str)
     delisted = first_delisting(batch)
     if retired is not None:
         delisted = retired.unionByName(delisted).groupBy("_dt_ticker").agg(F.min("_delisted_at").alias("_delisted_at"))
-    delisted = delisted.cache()
+    delisted = stored(delisted, f"{state}/retired/{version}")
     staged = staged_rows(batch, delisted)
     new_master = merge_drops(staged, master)
     new_hist = extend_history(hist, staged)
     gone = batch.filter((F.col("sheet") == DELISTED)
                         & (F.col("drop_time") == batch.select(F.max("drop_time")).scalar()))
-    delisted.write.mode("overwrite").parquet(f"{state}/retired/{version}")
     new_master.write.mode("overwrite").parquet(f"{state}/master/{version}")
     new_hist.write.mode("overwrite").parquet(f"{state}/history/{version}")
     conform(spark.read.parquet(f"{state}/master/{version}"), gone).write.mode("overwrite") \
         .parquet(f"{state}/conformed/{version}")
-    delisted.unpersist()
     applied = _applied(spark, state)
     CommitLog(spark, state).add({"version": version, "applied": [*applied, version]})
 
@@ -319,8 +318,11 @@ def run_master_job(spark: SparkSession, rows: DataFrame, state: str) -> DataFram
         raise ValueError(f"drops after a late one are needed to apply it: {sorted(missing)}")
     if len(before) < len(applied):
         CommitLog(spark, state).add({"version": before[-1] if before else None, "applied": before})
+    # one pass over all rows puts each drop into a folder of its own, so a drop reads only its rows
+    some = rows.filter(F.col("drop_time") >= ntz(again[0])).withColumn("drop", F.date_format("drop_time", "yyyyMMddHHmmss"))
+    delivered = stored(some, f"{state}/delivered/{uuid.uuid4().hex}", partition_by=["drop"])
     for t in again:
-        apply_drops(spark, rows.filter(F.col("drop_time") == ntz(t)), state, stamp(t))
+        apply_drops(spark, delivered.filter(F.col("drop") == stamp(t)).drop("drop"), state, stamp(t))
     log = history.change_log(spark.read.parquet(f"{state}/history/{stamp(again[-1])}"), KEYS)
     if before:
         log = log.filter(F.col("drop_time") > ntz(dt.datetime.strptime(before[-1], "%Y%m%d%H%M%S")))

@@ -50,6 +50,23 @@ def test_master_job_in_two_runs_equals_one_run_and_a_rerun_adds_nothing(spark, f
         assert bag(a) == bag(b.select(*a.columns)), part
 
 
+def test_master_job_reads_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        seen.add(1)
+        return name
+
+    times = [dt.datetime(2024, 1, day, 9) for day in (1, 2, 3)]
+    given = [("Stock", f"T{number}", "Stock", f"{number}", None, "Active", f"name {number}", None, time, time) for time in times for number in range(10)]
+    shape = ("sheet string, ticker_symbol string, security_type string, security_id string, party_id string, security_status string, "
+             "name string, subscription_ticker string, update_time timestamp_ntz, drop_time timestamp_ntz")
+    rows = spark.createDataFrame(given, shape).withColumn("name", counted("name"))
+    assert securities.run_master_job(spark, rows, work_path(spark, "master-once")).count() == 10
+    assert seen.value == len(given)
+
+
 def test_a_late_drop_takes_its_place(spark, data_root):
     rows = securities.drops(spark, os.path.join(data_root, "sf0.001"))
     times = sorted(r[0] for r in rows.select("drop_time").distinct().collect())[:3]
