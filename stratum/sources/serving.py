@@ -18,12 +18,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Executors unpickle the source from its code, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,20 +53,29 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _plain(value):
-    """A value as the database stores it."""
-    return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value) if isinstance(value, decimal.Decimal) else value
+def _plain(column: pa.Array) -> list:
+    """The values of a column as the database stores them."""
+    kind = column.type
+    if pa.types.is_date(kind):
+        return column.cast(pa.string()).to_pylist()
+    values = column.to_pylist()
+    if pa.types.is_timestamp(kind):  # local time without a zone
+        return [value and (value.astimezone().replace(tzinfo=None) if value.tzinfo else value).isoformat() for value in values]
+    return [None if value is None else str(value) for value in values] if pa.types.is_decimal(kind) else values
 
 
-def _typed(value, kind: T.DataType):
-    """A stored value as Spark expects it."""
-    if value is None:
-        return None
-    if isinstance(kind, T.DateType):
-        return dt.date.fromisoformat(value)
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return dt.datetime.fromisoformat(value)
-    return decimal.Decimal(value) if isinstance(kind, T.DecimalType) else bool(value) if isinstance(kind, T.BooleanType) else value
+def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Stored values of a column as Spark expects them."""
+    if pa.types.is_date(kind):
+        return pa.array(values, pa.string()).cast(kind)
+    if pa.types.is_timestamp(kind):
+        times = [value and dt.datetime.fromisoformat(value) for value in values]
+        return pa.array([time and time.astimezone() for time in times] if kind.tz else times, kind)
+    if pa.types.is_decimal(kind):
+        values = [None if value is None else decimal.Decimal(value) for value in values]
+    elif pa.types.is_boolean(kind):
+        values = [None if value is None else bool(value) for value in values]
+    return pa.array(values, kind)
 
 
 @dataclass
@@ -72,7 +84,7 @@ class Written(WriterCommitMessage):
     rows: int
 
 
-class KeyedWriter(DataSourceWriter):
+class KeyedWriter(DataSourceArrowWriter):
     """Writes rows that come sorted by shard and key."""
 
     def __init__(self, options: dict, schema: T.StructType):
@@ -93,10 +105,17 @@ class KeyedWriter(DataSourceWriter):
             f"delete from {table} where " + " and ".join(f"{name} = ?" for name in keys),
         )
 
-    def write(self, iterator: Iterator[Row]) -> Written:
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each row as its shard, whether it is removed, its key and all its values."""
+        for batch in batches:
+            values = {name: _plain(batch.column(name)) for name in self.columns}
+            keys, whole = (zip(*(values[name] for name in names)) for names in (self.keys, self.columns))
+            yield from zip(batch.column(SHARD).to_pylist(), batch.column(REMOVED).to_pylist(), keys, whole)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         create, upsert, delete = self.statements()
         pages = total = 0
-        for shard, rows in groupby(iterator, key=lambda row: row[SHARD]):
+        for shard, rows in groupby(self.rows(iterator), key=itemgetter(0)):
             with closing(connect(self.folder, shard)) as database:
                 database.execute(LEDGER)
                 database.execute(create)
@@ -105,8 +124,8 @@ class KeyedWriter(DataSourceWriter):
                     database.execute("begin immediate")
                     place = self.table, self.publish, page, len(some)
                     if database.execute("insert into published_pages values (?, ?, ?, ?) on conflict do nothing", place).rowcount:
-                        database.executemany(delete, [[_plain(row[name]) for name in self.keys] for row in some if row[REMOVED]])
-                        database.executemany(upsert, [[_plain(row[name]) for name in self.columns] for row in some if not row[REMOVED]])
+                        database.executemany(delete, [key for _, removed, key, _ in some if removed])
+                        database.executemany(upsert, [row for _, removed, _, row in some if not removed])
                     database.execute("commit")
                     page, total = page + 1, total + len(some)
                 pages += page
@@ -121,16 +140,17 @@ class KeyedReader(DataSourceReader):
     """Reads a table, one task per shard."""
 
     def __init__(self, options: dict, schema: T.StructType):
-        self.folder, self.table, self.shards, self.schema = options["path"], options["table"], int(options["shards"]), schema
+        self.folder, self.table, self.shards, self.schema = options["path"], options["table"], int(options["shards"]), to_arrow_schema(schema)
 
     def partitions(self) -> Sequence[InputPartition]:
         return [Shard(number) for number in range(self.shards)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         with closing(connect(self.folder, partition.value)) as database:
             if database.execute("select 1 from sqlite_master where name = ?", [self.table]).fetchone():
-                for row in database.execute(f"select {', '.join(map(_quoted, self.schema.names))} from {_quoted(self.table)}"):
-                    yield tuple(_typed(value, field.dataType) for value, field in zip(row, self.schema))
+                found = database.execute(f"select {', '.join(map(_quoted, self.schema.names))} from {_quoted(self.table)}")
+                while some := found.fetchmany(10_000):
+                    yield pa.RecordBatch.from_arrays([_typed(values, field.type) for values, field in zip(zip(*some), self.schema)], schema=self.schema)
 
 
 class KeyedTable(DataSource):

@@ -94,6 +94,15 @@ def test_published_days_equal_the_days_of_today(spark, sf001):
     assert bag(booking_refresh.booking_day_publish(spark, sf001)) == bag(bookings.booking_days(spark, sf001))
 
 
+def test_published_values_keep_their_types(spark):
+    shape = "id long, day date, seen timestamp, local timestamp_ntz, hours decimal(6,2), done boolean, share double"
+    when = dt.datetime(2025, 1, 2, 3, 4, 5, 678)
+    rows = spark.createDataFrame([(1, when.date(), when, when, Decimal("1.50"), True, 0.25), (2, *[None] * 6)], shape)
+    folder = work_path(spark, "typed")
+    serving.publish_rows(rows, folder, "typed", ["id"], "first", shards=2)
+    assert bag(serving.published_rows(spark, folder, "typed", rows.schema, shards=2)) == bag(rows)
+
+
 def test_publishes_replace_and_delete_by_key_and_count_once(spark):
     shape = "id long, day date, hours decimal(6,2), note string, removed boolean"
     day = dt.date(2025, 1, 1)
