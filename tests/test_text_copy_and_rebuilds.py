@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,34 @@ def test_the_mart_waits_rebuilds_once_a_day_and_is_left_alone_when_current(spark
     assert none is None and all_waits == 48 and same == [rows, hours]
     seen = entries.filter(F.col("row_created") <= F.lit(rebuilt).cast("timestamp_ntz"))
     assert bag(spark.read.parquet(last["mart"])) == bag(finance.build_fx_revenue_mart(seen, roles, rates))
+
+
+def test_rebuilds_read_the_ledger_lines_as_sums_made_once(spark, sf001, monkeypatch):
+    read = []
+    monkeypatch.setattr(finance, "rebuild_mart_daily", lambda spark, entries, roles, rates, state, day, moment: (read.extend(entries.inputFiles()), CommitLog(spark, state).add({"reports": []})))
+    finance.revenue_mart_rebuilds(spark, sf001)
+    assert read and not any("finance_entries" in name for name in read)
+
+
+def test_summed_lines_give_the_same_mart_at_each_moment(spark):
+    day = lambda number, hour=0: dt.datetime(2025, 12, number, hour)
+    one, two = Decimal("1.125"), Decimal("2.50")
+    lines = [("revenue", job, unit, year, rate, one, hours, one, None, created)
+             for job in ("J1", "J2", None) for unit in ("U1", "U1 ", None) for year in (2023, 2024, 2025, None) for rate in ("R1", "R9", None)
+             for hours, created in ((two, day(1)), (two, day(1)), (None, day(2, 12)), (-two, day(3)), (two, None))]
+    lines += [("revenue", "J1", "U1", 2026, "R1", one, two, one, one, day(3, 1)), ("cash", "J1", "U1", 2027, "R1", one, two, one, one, day(1))]
+    entries = spark.createDataFrame(lines, "ledger string, job_key string, unit_key string, fiscal_year_key int, exchange_rate_key string, "
+                                    "amount decimal(18,3), hours decimal(12,2), margin decimal(18,3), target_value decimal(18,3), row_created timestamp_ntz")
+    roles = spark.createDataFrame([("J1", "P1"), ("J1", "P2"), ("J2", None), (None, "P3")], "job_key string, partner_code string")
+    rates = spark.createDataFrame([("R1", 0.1234567890123)], "exchange_rate_key string, rate double")
+    moments = [day(2), day(3), day(4)]
+    sums = finance.sum_lines_by_moment(entries, moments[::-1])
+    assert sums.count() < entries.count() / 2
+    for at in moments:
+        seen = F.col("row_created") <= F.lit(at).cast("timestamp_ntz")
+        mart = finance.build_fx_revenue_mart(entries.filter(seen), roles, rates)
+        again = finance.build_fx_revenue_mart(sums.filter(seen), roles, rates)
+        assert again.schema == mart.schema and bag(again) == bag(mart) and mart.count()
+    state = work_path(spark, "empty_mart")
+    finance.rebuild_mart_daily(spark, sums, roles.limit(0), rates, state, dt.date(2025, 12, 4), day(4))
+    assert CommitLog(spark, state).latest()[1]["reports"] == [["2025-12-04", "2025-12-04T00:00:00", 0, 0, "0.00"]]
