@@ -23,11 +23,17 @@ FEED_COLUMNS = ["booking_id", "employee_id", "worker_id", "staff_id", "job_id",
                 "office_code", "start_ts", "end_ts", "loading", "status", "updated", "loaded"]
 
 
-def current_view(latest: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """Latest versions minus bookings with a deletion at or after their current ``updated``."""
+def current_view(latest: DataFrame, tombstones: DataFrame, flag: str | None = None) -> DataFrame:
+    """Latest versions minus bookings with a deletion at or after their current ``updated``.
+
+    With ``flag``, all versions stay, and a column of that name says whether each one is current.
+    """
     t = tombstones.select(F.col("booking_id").alias("_tb"), "deleted_at")
     j = latest.join(t, F.col("booking_id") == F.col("_tb"), "left")
-    return j.filter(F.col("deleted_at").isNull() | (F.col("deleted_at") < F.col("updated"))).select(*latest.columns)
+    stands = F.col("deleted_at").isNull() | (F.col("deleted_at") < F.col("updated"))
+    if flag:
+        return j.select(*latest.columns, F.coalesce(stands, F.lit(False)).alias(flag))
+    return j.filter(stands).select(*latest.columns)
 
 
 def booking_part(width: int) -> Column:
@@ -43,18 +49,22 @@ def upsert_writer(state: PartitionedState, part_width: int):
     def last_deletion(df: DataFrame) -> DataFrame:
         return df.groupBy("booking_id", PartitionedState.PART).agg(F.max("deleted_at").alias("deleted_at"))
 
+    def mark_current(versions: DataFrame, parts: list) -> DataFrame:
+        tomb = state.read("tombstones", parts)
+        return versions.withColumn("current", F.lit(True)) if tomb is None else current_view(versions, tomb, "current")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             rows = batch.filter(F.col("_kind") == "b").select(*FEED_COLUMNS)
             dels = batch.filter(F.col("_kind") == "d").select("booking_id", "deleted_at")
-            touched = set(state.merge("latest", rows, booking_part(part_width), latest))
-            touched |= set(state.merge("tombstones", dels, booking_part(part_width), last_deletion))
-            if touched:
-                lat, tomb = state.read("latest", touched), state.read("tombstones", touched)
-                if lat is not None:
-                    cur = lat if tomb is None else current_view(lat, tomb.select("booking_id", "deleted_at"))
-                    state.replace("current", touched, cur)
+            deleted = state.merge("tombstones", dels, booking_part(part_width), last_deletion)
+            touched = state.merge("latest", rows, booking_part(part_width), latest, "current", mark_current)
+            others = [part for part in deleted if part not in touched]
+            held = state.read("latest", others)
+            if held is not None:
+                state.replace("latest", others, mark_current(held, others), "current")
+            if deleted or touched:
                 state.commit(batch=batch_id)
         finally:
             batch.unpersist()
@@ -71,9 +81,9 @@ def stream_upsert(spark: SparkSession, feed_path: str, deletes_path: str, state_
     table, written below ``state_dir`` beside the latest version per booking
     and the latest deletion per booking. All three are partitioned by
     booking-id range (``part_width`` ids per partition); a micro-batch rewrites
-    only the partitions it touches, and the current table's touched
-    partitions are rebuilt from the other two. The folds are idempotent, so a
-    replayed batch changes nothing.
+    only the partitions it touches. A latest version that no deletion removes
+    is a row of the current table too and is stored once for both. The folds
+    are idempotent, so a replayed batch changes nothing.
     """
     feed = stream_source(spark, feed_path, max_files).select(*FEED_COLUMNS, F.lit("b").alias("_kind"))
     dels = stream_source(spark, deletes_path, max_files).select("booking_id", "deleted_at", F.lit("d").alias("_kind"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratum.session import work_path
 from stratum.streaming import bookings as streams
+from stratum.streaming.state import CommitLog, PartitionedState
 
 
 def bag(df):
@@ -58,6 +59,25 @@ def test_dedup_and_window_counts_do_not_depend_on_batching(spark, data_root):
     assert win == bag(streams.stream_window_counts(spark, feed_dir, f"{root}/win-once"))
 
 
+def test_versions_are_stored_once_for_the_latest_and_the_current_table(spark, odd_dir):
+    root = work_path(spark, "stream-stored-once")
+    current = streams.stream_upsert(spark, f"{odd_dir}/booking_feed.parquet", f"{odd_dir}/booking_deletes.parquet", root)
+    state = PartitionedState(spark, f"{root}/state")
+    latest, ids = state.read("latest"), spark.read.parquet(f"{odd_dir}/booking_feed.parquet").select("booking_id").distinct()
+    assert bag(latest.select("booking_id")) == bag(ids) and current.count() < latest.count()
+    assert set(current.inputFiles()) < set(latest.inputFiles())
+    assert bag(current) == bag(streams.current_view(latest, state.read("tombstones")).select(*current.columns))
+
+
+def test_state_that_names_one_folder_per_partition_is_read(spark):
+    root = work_path(spark, "state-one-folder")
+    state = PartitionedState(spark, root)
+    state.replace("latest", [1, None], spark.createDataFrame([(7, 1), (8, None)], "id long, _part long"))
+    tables = {"latest": {part: folders[0] for part, folders in state._tables["latest"].items()}}
+    CommitLog(spark, root).add({"tables": tables, "notes": {}})
+    assert bag(PartitionedState(spark, root).read("latest")) == {(7, 1): 1, (8, None): 1}
+
+
 def test_deleting_every_booking_of_a_partition_empties_it(spark):
     import datetime as dt
 
