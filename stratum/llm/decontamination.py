op1_qgram_decontamination: give up alignments that are over their edit budget

Symptom: The search for benchmark passages used 346 Python CPU seconds per input GB, nearly all of its cost.
Evidence: In a profile over 80 MB, 14.4 of 19 seconds went into aligning candidates: each was aligned to the end of the longest item, even past its own end or far over its edit budget, and its text was gathered again for every byte.
Fix: Every 32 bytes, bands where all alignments exceed the item's budget are dropped, ended items leave at once, and the text of a band is copied once for those bytes. The method and all alignments within the budget stay the same.
Effect: at 0.6 GB of input CPU 306 -> 160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2071 -> 696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 162 -> 139 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,6 +27,7 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[0x41:0x5B] += 32
 _PLAIN[IS_SPACE] = 0x20
 _BITS = 22
+_ROWS = 32  # bytes of an item that are aligned between two looks at which bands are still within their budget
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B)]] = True  # texts are compared in lower case
 
@@ -117,24 +118,47 @@ def candidates(codes: np.ndarray, benchmark: Benchmark) -> tuple[np.ndarray, np.
     return item[enough], first[enough]
 
 
+def _windows(data: np.ndarray, low: np.ndarray, high: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """The `size` bytes of the text from each `first` on, and -1 for places not between `low` and `high`."""
+    found = np.full((len(first), size), -1, np.int16)
+    for line, start, begin, end in zip(found, first.tolist(), np.maximum(first, low).tolist(), np.minimum(first + size, high).tolist()):
+        if begin < end:
+            line[begin - start : end - start] = data[begin:end]
+    return found
+
+
 def align(data: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, first: np.ndarray, benchmark: Benchmark) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edits, start and end of the best alignment of each whole item within its band, between `low` and `high`."""
+    """Edits, start and end of the best alignment of each whole item within its band, between `low` and `high`.
+
+    Edits only add up along an item, so a band where every alignment has more than the item may
+    have is given up; its edits are then some number above that budget.
+    """
     width, one = 2 * benchmark.band, 1 << 20
-    sizes = np.diff(benchmark.offsets)[item]
-    lane = np.arange(width)
-    cost = np.broadcast_to(width - lane, (len(item), width)).astype(np.int64)  # the low bits hold where an alignment began
-    final = np.zeros_like(cost)
-    for row in range(int(sizes.max(initial=0))):
-        place = first[:, None] + row + lane
-        here = (place >= low[:, None]) & (place < high[:, None])
-        letter = benchmark.data[np.minimum(benchmark.offsets[item] + row, len(benchmark.data) - 1)]
-        same = here & (data[np.clip(place, 0, len(data) - 1)] == letter[:, None])
-        step = cost + np.where(same, 0, one)
-        step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + one)
-        cost = np.minimum.accumulate(step - lane * one, axis=1) + lane * one
-        final[sizes == row + 1] = cost[sizes == row + 1]
-    best = final.argmin(axis=1)
-    value = final[np.arange(len(item)), best]
+    sizes, budget = np.diff(benchmark.offsets)[item], benchmark.edits[item]
+    slope = np.arange(width) * one
+    best, value = np.zeros(len(item), np.int64), (budget + 1) * one
+    open_bands = np.argsort(-sizes, kind="stable")  # the longest items first, so that those that end are the last ones
+    # Costs are kept less their lane's slope, so that skipping a byte of the text costs nothing there. The low bits hold where an alignment began.
+    cost = np.broadcast_to(width - np.arange(width) - slope, (len(item), width))
+    for row in range(0, int(sizes.max(initial=0)), _ROWS):
+        going = (cost + slope).min(axis=1) // one <= budget[open_bands[: len(cost)]]
+        open_bands, cost = open_bands[: len(cost)][going], cost[going]
+        if not len(cost):
+            break
+        left = sizes[open_bands] - row
+        text = _windows(data, low[open_bands], high[open_bands], first[open_bands] + row, _ROWS + width)
+        starts = benchmark.offsets[item[open_bands]] + row
+        for place in range(min(_ROWS, int(left[0]))):
+            size = len(cost)
+            letter = benchmark.data[starts[:size] + place]
+            step = cost + (text[:size, place : place + width] != letter[:, None]) * one
+            np.minimum(step[:, :-1], cost[:, 1:] + 2 * one, out=step[:, :-1])
+            cost = np.minimum.accumulate(step, axis=1)
+            more = int(np.searchsorted(-left[:size], -(place + 1)))
+            if more < size:
+                final, ended = cost[more:] + slope, open_bands[more:size]
+                best[ended], value[ended] = final.argmin(axis=1), final.min(axis=1)
+                cost = cost[:more]
     return value // one, first + width - value % one, first + sizes + best
 
 

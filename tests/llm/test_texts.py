@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from stratum.llm import language, quality, toxicity
+from stratum.llm import decontamination, language, quality, toxicity
 from stratum.llm.decontamination import find_leaks, index_items, with_leaks
 from stratum.llm.pii import check_digit_holds, find_spans, redact, redact_documents, with_spans
 
@@ -26,6 +26,55 @@ def edited(dice, text, edits):
     return "".join(letters)
 
 
+def plain_alignment(text: bytes, low: int, high: int, item: bytes, first: int, width: int) -> tuple[int, int, int]:
+    """The fewest edits of a whole item within a band, its start (the latest one if several do) and its end, cell by cell."""
+    costs = [(0, width - lane) for lane in range(width)]
+    for row, letter in enumerate(item):
+        after = []
+        for lane in range(width):
+            place = first + row + lane
+            same = low <= place < high and text[place] == letter
+            ways = [(costs[lane][0] + (not same), costs[lane][1])]
+            ways += [(costs[lane + 1][0] + 1, costs[lane + 1][1])] if lane + 1 < width else []
+            ways += [(after[-1][0] + 1, after[-1][1])] if lane else []
+            after.append(min(ways))
+        costs = after
+    best = min(range(width), key=lambda lane: costs[lane])
+    return costs[best][0], first + width - costs[best][1], first + len(item) + best
+
+
+def test_alignment_within_a_band_equals_the_plain_table():
+    rng = np.random.default_rng(5)
+    items = [bytes(rng.choice(list(b"abc "), size).tolist()).replace(b"  ", b"a ").strip().ljust(size, b"b") for size in (8, 31, 32, 33, 64, 97, 150)]
+    benchmark = index_items(list(range(len(items))), pa.array([item.decode() for item in items]), 0.1, 50)
+    items = [benchmark.data[a:b].tobytes() for a, b in zip(benchmark.offsets, benchmark.offsets[1:])]
+    text, cases = b"", []
+    for which in rng.integers(0, len(items), 60).tolist():
+        copy = bytearray(items[which])
+        for place in rng.integers(0, len(copy), rng.integers(0, len(copy) // 8 + 1)).tolist():
+            copy[place : place + 1] = [b"", b"x", b"cc"][rng.integers(3)]
+        low = len(text) - int(rng.integers(0, 3)) if text else 0
+        cases.append((low, len(text) + len(copy) - int(rng.integers(0, 2)), which, len(text) - int(rng.integers(0, 2 * benchmark.band))))
+        text += bytes(copy)
+    low, high, item, first = map(np.array, zip(*cases))
+    found = zip(*(part.tolist() for part in decontamination.align(np.frombuffer(text, np.uint8), low, high, item, first, benchmark)))
+    within = 0
+    for case, aligned in zip(cases, found, strict=True):
+        expected, budget = plain_alignment(text, case[0], case[1], items[case[2]], case[3], 2 * benchmark.band), benchmark.edits[case[2]]
+        assert aligned == expected if expected[0] <= budget else aligned[0] > budget
+        within += expected[0] <= budget
+    assert 10 < within < len(cases)
+
+
+def test_a_band_over_its_budget_is_not_aligned_to_the_end(monkeypatch):
+    looked, windows = [], decontamination._windows
+    monkeypatch.setattr(decontamination, "_windows", lambda *given: looked.append(1) or windows(*given))
+    benchmark = index_items([1], pa.array(["abcdefgh" * 400]), 0.01, 50)
+    at = np.zeros(1, np.int64)
+    edits, *_ = decontamination.align(np.full(5000, ord("x"), np.uint8), at, at + 5000, at, at, benchmark)
+    assert edits[0] > benchmark.edits[0] and len(looked) <= 2
+
+
 def test_edited_items_are_found_and_other_texts_are_not():
     dice = random.Random(0)
     items = [passage(dice) for _ in range(20)]
